@@ -40,10 +40,10 @@ def rows_of(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
 
 def _sort_part(x):
     if x is None:
-        return (0, "")
+        return (0, 0.0, "")
     if isinstance(x, (int, float)):
-        return (1, f"{float(x) + 1e15:032.6f}")
-    return (2, str(x))
+        return (1, float(x), "")
+    return (2, 0.0, str(x))
 
 
 def _close(a, b, rel: float) -> bool:
