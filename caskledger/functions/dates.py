@@ -64,7 +64,7 @@ def parse_stock_time(text: Column | str, carry: bool = True) -> Column:
     ok = t.rlike(_STOCK_TIME)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(t, _STOCK_TIME, i).cast("int")
+        return F.regexp_extract(t, _STOCK_TIME, i).try_cast("int")
 
     month, day, year, hour12, minute, second = (part(i) for i in range(1, 7))
     pm = F.regexp_extract(t, _STOCK_TIME, 7) == F.lit("p")

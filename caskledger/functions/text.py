@@ -30,4 +30,4 @@ def digits_to_long(col: Column | str, max_digits: int = 18) -> Column:
     """
     t = trim_text(col)
     ok = t.rlike(r"^[0-9]{1,%d}$" % max_digits)
-    return F.when(ok, t.cast("bigint"))
+    return F.when(ok, t.try_cast("bigint"))

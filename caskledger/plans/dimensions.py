@@ -246,7 +246,7 @@ def customer_load(spark: SparkSession, records: DataFrame,
             F.when(F.length("customer_name") > 50, F.lit("name longer than 50 characters"))))
     dim = marked.where(F.col("_reason").isNull()).select(
         "customer_id", "customer_name", "birth_date",
-        F.col("feed").alias("customer_type"), F.col("_zip").cast("int").alias("zip_code"))
+        F.col("feed").alias("customer_type"), F.col("_zip").try_cast("int").alias("zip_code"))
     rejects = marked.where(F.col("_reason").isNotNull()).select(
         "record_id", "feed", "record", F.col("_reason").alias("reason"))
     return dim, rejects

@@ -188,3 +188,20 @@ LEFT JOIN (SELECT quantity, CASE WHEN quantity IS NULL THEN 'null' WHEN quantity
            FROM invoice_lines) l ON l.kind = k.kind
 GROUP BY k.kind
 """
+
+DISTINCT_HEADERS_SQL = "SELECT DISTINCT * FROM invoices"
+
+DAILY_SETTLED_SALES_SQL = SETTLEMENT_CTES + """
+SELECT invoice_date, count(*) AS invoices, sum(total_amount) AS total_amount
+FROM settled GROUP BY 1
+"""
+
+INTAKE_PER_ARRIVAL_DAY_SQL = """
+SELECT d.received_day, d.header_rows, coalesce(n.new_invoices, 0) AS new_invoices
+FROM (SELECT CAST(received_at AS DATE) AS received_day, count(*) AS header_rows
+      FROM invoices GROUP BY 1) d
+LEFT JOIN (SELECT CAST(first_received AS DATE) AS received_day, count(*) AS new_invoices
+           FROM (SELECT invoice_id, min(received_at) AS first_received
+                 FROM invoices GROUP BY 1) f GROUP BY 1) n
+  ON n.received_day = d.received_day
+"""

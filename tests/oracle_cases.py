@@ -1,7 +1,8 @@
 """Pairs of (query function, independent DuckDB statement) used by the tests."""
 
+from caskledger import streaming
 from caskledger.plans import (dimensions, dimensions_sql, quality, quality_sql, reports,
-                              reports_sql, settlement, settlement_sql)
+                              reports_sql, settlement, settlement_sql, warehouse)
 
 CASES = {
     "settle_invoices": (settlement.settle_invoices, settlement_sql.SETTLED_INVOICES_SQL),
@@ -64,6 +65,14 @@ CASES = {
     "business_days_by_month": (dimensions.business_days_by_month,
                                dimensions_sql.BUSINESS_DAYS_PER_MONTH_SQL),
     "parse_stock_times": (dimensions.parse_stock_times, dimensions_sql.STOCK_TIME_PARTS_SQL),
+    "incremental_settlement": (warehouse.incremental_settlement,
+                               settlement_sql.SETTLED_INVOICES_SQL),
+    "stream_settle_invoices": (streaming.stream_settle_invoices,
+                               settlement_sql.SETTLED_INVOICES_SQL),
+    "stream_dedupe_invoices": (streaming.stream_dedupe_invoices, reports_sql.DISTINCT_HEADERS_SQL),
+    "stream_daily_sales": (streaming.stream_daily_sales, reports_sql.DAILY_SETTLED_SALES_SQL),
+    "stream_invoice_intake": (streaming.stream_invoice_intake,
+                              reports_sql.INTAKE_PER_ARRIVAL_DAY_SQL),
 }
 
 TABLES = ["beverages", "zip_areas", "holiday_list", "price_history", "discount_rules",
