@@ -16,24 +16,37 @@ def exact_distinct(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def _agreement(df: DataFrame, key: str):
+    """Aggregates that tell whether all rows of a key agree, using only
+    primitive (hash-aggregatable) functions: per column min, max and non-null
+    count, plus the row count."""
+    others = [c for c in df.columns if c != key]
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(others):
+        aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}"),
+                 F.count(c).alias(f"_n{i}")]
+    same = F.lit(True)
+    for i, _ in enumerate(others):
+        lo, hi, n = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_n{i}")
+        same = same & ((n == 0) | ((n == F.col("_rows")) & (lo == hi)))
+    return others, aggs, same
+
+
 def single_version_rows(df: DataFrame, key: str) -> DataFrame:
     """Keep keys whose rows are all identical, one row each; drop conflicting keys.
 
     Exact copies of a row count once.  A key carried by two or more
     different rows (nulls compared as equal) is dropped entirely.  One
-    shuffle on ``key``; the min and max of the row struct are combined map
-    side, so repeated copies cost nothing downstream.
+    shuffle on ``key`` with hash aggregation combined map side, so repeated
+    copies collapse before they are shuffled.
     """
-    others = [c for c in df.columns if c != key]
-    row = F.struct(*others)
-    grouped = df.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    return (grouped.where(F.col("_lo").eqNullSafe(F.col("_hi")))
-            .select(key, *[F.col(f"_lo.{c}").alias(c) for c in others]))
+    others, aggs, same = _agreement(df, key)
+    grouped = df.groupBy(key).agg(*aggs)
+    return grouped.where(same).select(
+        key, *[F.col(f"_lo{i}").alias(c) for i, c in enumerate(others)])
 
 
 def conflicting_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys carried by two or more different rows."""
-    others = [c for c in df.columns if c != key]
-    row = F.struct(*others)
-    return (df.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-            .where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(key))
+    _, aggs, same = _agreement(df, key)
+    return df.groupBy(key).agg(*aggs).where(~same).select(key)

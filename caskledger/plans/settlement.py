@@ -28,8 +28,9 @@ Plan
    the as-of join.
 4. Gross, line counts and unpriced counts are summed per invoice on the
    partitioning the join already produced, so no further shuffle is needed.
-5. Discount rules are broadcast (size-checked) and the best one is taken with
-   ``max_by`` per invoice, again without a shuffle.
+5. Discount rules are numbered best first, broadcast (size-checked), and the
+   smallest eligible number per invoice is kept with a hash aggregation on
+   the same partitioning, again without a shuffle.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caskledger.functions.money import null_default, percent_off
-from caskledger.operators.broadcast import DEFAULT_BROADCAST_ROWS
+from caskledger.operators.broadcast import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from caskledger.operators.dedupe import single_version_rows
 from caskledger.operators.identity import assign_dense_ids
 from caskledger.operators.joins import join_asof, join_interval, validity_intervals
@@ -155,25 +156,41 @@ class Settlement:
         return (e.withColumn("_top", top).where(F.col("percent") == F.col("_top"))
                 .select("invoice_id", "gross_amount", F.col("rule_id").alias("discount_id")))
 
+    @cached_property
+    def ranked_rules(self) -> DataFrame:
+        """Rules that can win, numbered best first: highest percent, then lowest id.
+
+        The rule table is a small dimension, so this window runs on few rows.
+        """
+        r = self._rules().where(F.col("percent").isNotNull() & F.col("min_amount").isNotNull())
+        order = Window.orderBy(F.col("percent").desc(), F.col("rule_id").asc())
+        return r.withColumn("rule_rank", F.row_number().over(order))
+
     @cached_property
     def settled(self) -> DataFrame:
-        """The settled invoice table: one row per kept invoice."""
+        """The settled invoice table: one row per kept invoice.
+
+        Each invoice meets the eligible ranked rules (a broadcast join that
+        keeps the invoice partitioning), keeps the smallest rank with a plain
+        hash aggregation, and looks the winning rule up again by rank.
+        """
         kept = self.kept.select("invoice_id", "employee_id", "customer_id", "branch_id",
                                 "gross_amount", "invoice_date")
-        rules = self._rules().where(F.col("percent").isNotNull())
-        cand = join_interval(kept, rules, "invoice_date", "start_date", "end_date",
+        ranked = self.ranked_rules
+        cand = join_interval(kept, ranked.drop("percent", "rule_id"), "invoice_date",
+                             "start_date", "end_date",
                              extra=F.col("gross_amount") >= F.col("min_amount"), how="left",
                              broadcast_rows=self.broadcast_rows)
-        rank = F.when(F.col("rule_id").isNotNull(),
-                      F.struct(F.col("percent"), -F.col("rule_id")))
-        best = cand.groupBy(*kept.columns).agg(
-            F.max_by(F.struct("rule_id", "percent"), rank).alias("_best"))
+        best = cand.groupBy(*kept.columns).agg(F.min("rule_rank").alias("rule_rank"))
+        winners = ranked.select("rule_rank", F.col("rule_id").alias("discount_id"), "percent")
+        small = broadcast_if_small(winners, self.broadcast_rows)
+        j = best.join(small if small is not None else winners, "rule_rank", "left")
         gross = F.col("gross_amount")
-        net = percent_off(gross, F.col("_best.percent"))
-        return best.select(
+        net = F.when(F.col("discount_id").isNotNull(), percent_off(gross, F.col("percent")))
+        return j.select(
             "invoice_id", "employee_id", "customer_id", "branch_id", "gross_amount",
-            F.col("_best.rule_id").alias("discount_id"), net.alias("net_amount"),
-            null_default(net, gross).alias("total_amount"), "invoice_date")
+            "discount_id", net.alias("net_amount"), null_default(net, gross).alias("total_amount"),
+            "invoice_date")
 
     # ------------------------------------------------------------------ lines
     @cached_property
