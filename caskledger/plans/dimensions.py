@@ -214,9 +214,14 @@ def customer_load(spark: SparkSession, records: DataFrame,
 
     Both feeds arrive stacked in one table with their feed name, which becomes
     the customer type.  Region and city are not kept: they are reached
-    through the ZIP code.
+    through the ZIP code.  ``records`` holds raw record text; records already
+    parsed while reading XML documents go to :func:`customer_load_parsed`.
     """
-    v = validate_customer_records(spark, records)
+    return customer_load_parsed(validate_customer_records(spark, records), regions)
+
+
+def customer_load_parsed(v: DataFrame, regions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The customer load over records with parsed fields ``_x`` and ``valid``."""
     x = F.col("_x")
     cid = digits_to_long(x["CUSTOMER_ID"])
     name = blank_to_null(x["FULL_NAME"])
