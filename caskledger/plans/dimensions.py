@@ -382,3 +382,37 @@ def business_days_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if("is_business_day").cast("int").alias("business_days"),
         F.count_if("is_holiday").cast("int").alias("holidays"),
         F.count_if(F.col("day_of_week") >= 6).cast("int").alias("weekend_days"))
+
+
+# ------------------------------------------------------------ text deliveries
+def load_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the dimensions straight from a delivery folder of text feeds.
+
+    The folder holds the delimited feeds and the two customer XML document
+    sets in the layout of ``sources.feeds.FEED_FILES``.  Every load runs as
+    it does on the Parquet extracts; the result counts loaded and rejected
+    rows per dimension.
+    """
+    from caskledger.sources.feeds import (CUSTOMER_FOLDER, CUSTOMER_ROOTS, FEED_FILES,
+                                          read_customer_documents, read_delimited)
+
+    base = folder.rstrip("/")
+    feed = {name: read_delimited(spark, f"{base}/{sub}", name) for name, sub in FEED_FILES.items()}
+    regions = region_dimension(feed["zip_areas"])
+    products = product_dimension(feed["beverages"])
+    employees, rejected_employees = employee_load(feed["employee_feed"])
+    docs = read_customer_documents(
+        spark, {f: f"{base}/{CUSTOMER_FOLDER}/{f}" for f in CUSTOMER_ROOTS})
+    customers, rejected_customers = customer_load_parsed(docs, regions)
+    checked = stock_checked(feed["stock_feed"], feed["beverages"])
+    cal = calendar(spark, feed["holiday_list"])
+    counts = [
+        ("dim_region", regions.count(), 0),
+        ("dim_product", products.count(), 0),
+        ("dim_employee", employees.count(), rejected_employees.count()),
+        ("dim_customer", customers.count(), rejected_customers.count()),
+        ("stock", checked.where(F.col("_reason").isNull()).count(),
+         checked.where(F.col("_reason").isNotNull()).count()),
+        ("dim_date", cal.count(), 0),
+    ]
+    return spark.createDataFrame(counts, "table_name string, loaded bigint, rejected bigint")

@@ -49,6 +49,11 @@ FEED_HEADERS = {
     "holiday_list": ["DATE", "HOLIDAY"],
 }
 
+# Where each feed lives inside a delivery folder.
+FEED_FILES = {"employee_feed": "employees", "zip_areas": "regions", "beverages": "products",
+              "stock_feed": "stock", "holiday_list": "holidays"}
+CUSTOMER_FOLDER = "customers"
+
 # Root element of each customer document; the repeated record element is "cliente".
 CUSTOMER_ROOTS = {"retail": "clientesMinoristas", "wholesale": "clientesMayoristas"}
 
