@@ -14,10 +14,11 @@ As-of join
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskledger.operators.broadcast import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from caskledger.operators.sequence import adjacent_dates
 
 VALID_TO = "valid_to"
 
@@ -28,8 +29,7 @@ def validity_intervals(series: DataFrame, key: str, start: str) -> DataFrame:
     Every row of ``series`` is kept; rows sharing (key, start) share the interval.
     """
     dates = series.select(key, start).where(F.col(start).isNotNull()).distinct()
-    nxt = dates.withColumn(
-        VALID_TO, F.lead(start).over(Window.partitionBy(key).orderBy(start)))
+    nxt = adjacent_dates(dates, key, start, VALID_TO, "next")
     return series.join(nxt, [key, start], "inner")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caskledger.functions.text import digits_to_long, trim_text
+from caskledger.operators.sequence import adjacent_dates
 from caskledger.operators.topk import top_k_per_group
 from caskledger.plans.dimensions import (accepted_stock_rows, calendar, customer_load,
                                          lookup_join, region_dimension)
@@ -216,17 +217,17 @@ def price_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     per_day = p.groupBy("product_id", "effective_date").agg(
         F.count(F.lit(1)).alias("price_rows"), F.min("price").alias("min_price"),
         F.max("price").alias("max_price"))
-    w = Window.partitionBy("product_id").orderBy("effective_date")
-    prev = F.lag("effective_date").over(w)
-    return per_day.withColumn("previous_date", prev).withColumn(
-        "days_since_previous", F.datediff("effective_date", "previous_date"))
+    dated = adjacent_dates(per_day, "product_id", "effective_date", "previous_date", "prev")
+    return dated.select("product_id", "effective_date", "price_rows", "min_price", "max_price",
+                        "previous_date",
+                        F.datediff("effective_date", "previous_date").alias("days_since_previous"))
 
 
 def price_list(prices: DataFrame, as_of: datetime.date) -> DataFrame:
     """Price rows in force on ``as_of``: each product's latest date on or before it."""
     p = prices.where(F.col("effective_date") <= F.lit(as_of))
-    latest = F.max("effective_date").over(Window.partitionBy("product_id"))
-    return (p.withColumn("_latest", latest).where(F.col("effective_date") == F.col("_latest"))
+    latest = p.groupBy("product_id").agg(F.max("effective_date").alias("effective_date"))
+    return (p.join(latest, ["product_id", "effective_date"], "left_semi")
             .select("product_id", "effective_date", "price_id", "price"))
 
 

@@ -41,7 +41,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caskledger.functions.money import null_default, percent_off
-from caskledger.operators.broadcast import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from caskledger.operators.broadcast import (DEFAULT_BROADCAST_ROWS, broadcast_if_small,
+                                            fits_broadcast)
 from caskledger.operators.dedupe import single_version_rows
 from caskledger.operators.identity import assign_dense_ids
 from caskledger.operators.joins import join_asof, join_interval, validity_intervals
@@ -160,11 +161,15 @@ class Settlement:
     def ranked_rules(self) -> DataFrame:
         """Rules that can win, numbered best first: highest percent, then lowest id.
 
-        The rule table is a small dimension, so this window runs on few rows.
+        A small rule table (checked) is numbered with one window; a large one
+        with the distributed dense numbering.
         """
         r = self._rules().where(F.col("percent").isNotNull() & F.col("min_amount").isNotNull())
-        order = Window.orderBy(F.col("percent").desc(), F.col("rule_id").asc())
-        return r.withColumn("rule_rank", F.row_number().over(order))
+        if fits_broadcast(r, self.broadcast_rows):
+            order = Window.orderBy(F.col("percent").desc(), F.col("rule_id").asc())
+            return r.withColumn("rule_rank", F.row_number().over(order))
+        ranked = assign_dense_ids(r, [-F.col("percent"), F.col("rule_id")], "rule_rank")
+        return ranked.select(*r.columns, "rule_rank")
 
     @cached_property
     def settled(self) -> DataFrame:

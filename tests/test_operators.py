@@ -92,3 +92,24 @@ def test_settlement_plan_has_no_cartesian_or_python(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan
     scan = read_raw(spark, data_dir("sf0.001"), "invoice_lines").select("invoice_id")
     assert "ReadSchema: struct<invoice_id:bigint>" in scan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_adjacent_dates_across_year_buckets(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from caskledger.operators.sequence import adjacent_dates
+
+    rnd = random.Random(7)
+    start = datetime.date(2001, 1, 1)
+    pairs = {(k, start + datetime.timedelta(days=rnd.randrange(0, 3650)))
+             for k in range(4) for _ in range(60)}
+    pairs |= {(9, datetime.date(2001, 5, 1)), (9, datetime.date(2007, 2, 1))}   # empty years between
+    df = spark.createDataFrame(sorted(pairs), "k int, d date")
+    w = Window.partitionBy("k").orderBy("d")
+    brute = df.withColumn("nxt", F.lead("d").over(w)).withColumn("prv", F.lag("d").over(w))
+    ours = adjacent_dates(adjacent_dates(df, "k", "d", "nxt", "next"), "k", "d", "prv", "prev")
+    a = sorted(tuple(r) for r in brute.select("k", "d", "nxt", "prv").collect())
+    b = sorted(tuple(r) for r in ours.select("k", "d", "nxt", "prv").collect())
+    assert a == b
