@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caskledger.operators.broadcast import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from caskledger.operators.broadcast import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from caskledger.operators.sequence import adjacent_dates
 
 VALID_TO = "valid_to"
@@ -39,7 +39,8 @@ def _month_index(d: Column) -> Column:
 
 def join_asof(facts: DataFrame, series: DataFrame, key: str, fact_date: str,
               start: str, how: str = "inner",
-              broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+              broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+              small: bool | None = None) -> DataFrame:
     """Join each fact row to the series rows in force on its date.
 
     ``series`` must carry ``valid_to`` (see :func:`validity_intervals`) and
@@ -47,16 +48,17 @@ def join_asof(facts: DataFrame, series: DataFrame, key: str, fact_date: str,
     force when ``start <= fact_date`` and ``fact_date < valid_to`` (or
     ``valid_to`` is null).  Several series rows with the same start all
     match.  ``how`` is ``inner`` or ``left``; a fact with a null date or key
-    never matches.
+    never matches.  ``small`` passes a size check the caller already made.
     """
     r_key = f"_series_{key}"
     right = series.withColumnRenamed(key, r_key)
     in_force = ((F.col(start) <= F.col(fact_date))
                 & (F.col(VALID_TO).isNull() | (F.col(fact_date) < F.col(VALID_TO))))
-    small = broadcast_if_small(right, broadcast_rows)
-    if small is not None:
+    if small is None:
+        small = fits_broadcast(right, broadcast_rows)
+    if small:
         cond = (F.col(key) == F.col(r_key)) & in_force
-        return facts.join(small, cond, how).drop(r_key)
+        return facts.join(F.broadcast(right), cond, how).drop(r_key)
 
     # Large series: cut every interval into the calendar months it covers and
     # join on (key, month).  Open intervals run to the latest fact date.
@@ -75,7 +77,8 @@ def join_asof(facts: DataFrame, series: DataFrame, key: str, fact_date: str,
 
 def join_interval(facts: DataFrame, rules: DataFrame, point: str, start: str,
                   end: str, extra: Column | None = None, how: str = "inner",
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                  small: bool | None = None) -> DataFrame:
     """Point-in-interval join with inclusive ends; a null ``end`` is open.
 
     Intervals may overlap, so a fact can match several rules, and a rule
@@ -89,9 +92,10 @@ def join_interval(facts: DataFrame, rules: DataFrame, point: str, start: str,
             & (F.col(end).isNull() | (F.col(point) <= F.col(end))))
     if extra is not None:
         cond = cond & extra
-    small = broadcast_if_small(rules, broadcast_rows)
-    if small is not None:
-        return facts.join(small, cond, how)
+    if small is None:
+        small = fits_broadcast(rules, broadcast_rows)
+    if small:
+        return facts.join(F.broadcast(rules), cond, how)
 
     last = facts.agg(F.max(point)).first()[0]
     last_month = (_month_index(F.lit(last)) if last is not None

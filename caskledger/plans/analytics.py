@@ -56,7 +56,8 @@ def sales_wide(spark: SparkSession, base_dir: str) -> DataFrame:
                              "employee_id")
     j = lines.join(head, "invoice_id", "inner")
     priced = st.price_sums.select("product_id", "effective_date", "valid_to", "price_sum")
-    j = join_asof(j, priced, "product_id", "invoice_date", "effective_date", how="left")
+    j = join_asof(j, priced, "product_id", "invoice_date", "effective_date", how="left",
+                  small=st.prices_small)
     j = j.withColumn("line_amount", F.col("quantity") * F.col("price_sum"))
     cust = customer_regions(spark, base_dir).select(
         "customer_id", "customer_type", "region", "state", "city")

@@ -41,8 +41,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caskledger.functions.money import null_default, percent_off
-from caskledger.operators.broadcast import (DEFAULT_BROADCAST_ROWS, broadcast_if_small,
-                                            fits_broadcast)
+from caskledger.operators.broadcast import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from caskledger.operators.dedupe import single_version_rows
 from caskledger.operators.identity import assign_dense_ids
 from caskledger.operators.joins import join_asof, join_interval, validity_intervals
@@ -81,6 +80,15 @@ class Settlement:
                    read_raw(spark, base_dir, "discount_rules") if with_rules else None, **kw)
 
     # ------------------------------------------------------------------ prices
+    @cached_property
+    def prices_small(self) -> bool:
+        """Whether the raw price table may be broadcast (its intervals are no larger)."""
+        return fits_broadcast(self.prices, self.broadcast_rows)
+
+    @cached_property
+    def rules_small(self) -> bool:
+        return fits_broadcast(self._rules(), self.broadcast_rows)
+
     @cached_property
     def price_rows(self) -> DataFrame:
         """Every price row with the end of its validity (``valid_to``)."""
@@ -110,7 +118,7 @@ class Settlement:
         """Headers left-joined to their line groups and the as-of price sums."""
         joined = self.headers.join(self.line_groups, "invoice_id", "left")
         return join_asof(joined, self.price_sums, "product_id", "invoice_date",
-                         "effective_date", how="left", broadcast_rows=self.broadcast_rows)
+                         "effective_date", how="left", small=self.prices_small)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -147,7 +155,7 @@ class Settlement:
         inv = self.kept.select("invoice_id", "invoice_date", "gross_amount")
         return join_interval(inv, self._rules(), "invoice_date", "start_date", "end_date",
                              extra=F.col("gross_amount") >= F.col("min_amount"),
-                             broadcast_rows=self.broadcast_rows)
+                             small=self.rules_small)
 
     @cached_property
     def best_discounts(self) -> DataFrame:
@@ -165,7 +173,7 @@ class Settlement:
         with the distributed dense numbering.
         """
         r = self._rules().where(F.col("percent").isNotNull() & F.col("min_amount").isNotNull())
-        if fits_broadcast(r, self.broadcast_rows):
+        if self.rules_small:
             order = Window.orderBy(F.col("percent").desc(), F.col("rule_id").asc())
             return r.withColumn("rule_rank", F.row_number().over(order))
         ranked = assign_dense_ids(r, [-F.col("percent"), F.col("rule_id")], "rule_rank")
@@ -185,11 +193,10 @@ class Settlement:
         cand = join_interval(kept, ranked.drop("percent", "rule_id"), "invoice_date",
                              "start_date", "end_date",
                              extra=F.col("gross_amount") >= F.col("min_amount"), how="left",
-                             broadcast_rows=self.broadcast_rows)
+                             small=self.rules_small)
         best = cand.groupBy(*kept.columns).agg(F.min("rule_rank").alias("rule_rank"))
         winners = ranked.select("rule_rank", F.col("rule_id").alias("discount_id"), "percent")
-        small = broadcast_if_small(winners, self.broadcast_rows)
-        j = best.join(small if small is not None else winners, "rule_rank", "left")
+        j = best.join(F.broadcast(winners) if self.rules_small else winners, "rule_rank", "left")
         gross = F.col("gross_amount")
         net = F.when(F.col("discount_id").isNotNull(), percent_off(gross, F.col("percent")))
         return j.select(
@@ -227,7 +234,7 @@ class Settlement:
         hl = self.lines.join(self.headers.select("invoice_id", "invoice_date"), "invoice_id")
         rows = self.price_rows.select("product_id", "effective_date", "valid_to", "price")
         j = join_asof(hl, rows, "product_id", "invoice_date", "effective_date",
-                      broadcast_rows=self.broadcast_rows)
+                      small=self.prices_small)
         return j.select("invoice_id", "product_id", "quantity", "invoice_date",
                         "effective_date", "price",
                         (F.col("quantity") * F.col("price")).alias("line_amount"))
@@ -237,7 +244,7 @@ class Settlement:
         kl = self.lines.join(self.kept.select("invoice_id", "invoice_date"), "invoice_id")
         j = join_asof(kl, self.price_sums.select("product_id", "effective_date", "valid_to"),
                       "product_id", "invoice_date", "effective_date", how="left",
-                      broadcast_rows=self.broadcast_rows)
+                      small=self.prices_small)
         return (j.where(F.col("effective_date").isNull())
                 .select("invoice_id", "invoice_date", "product_id", "quantity"))
 
