@@ -261,17 +261,58 @@ class Settlement:
             "'partly_priced', partly_priced) as (reason, invoices)")
 
 
+# ------------------------------------------------------------------ writing
+SETTLEMENT_INPUTS = ["invoices", "invoice_lines", "price_history", "discount_rules"]
+
+
+def write_settlement(spark: SparkSession, base_dir: str, root: str | None = None):
+    """Settle and write the invoice and surviving-line tables; returns (tables, run id).
+
+    Derived amounts are never read from a previous run, so a rerun gives the
+    same tables.  Headers are written first; the surviving lines are then
+    selected against the written headers (no second settlement) and given
+    dense line ids.  The pair is published only when both are complete, and
+    a rerun on unchanged inputs finds both written and rewrites nothing.
+    """
+    from caskledger.session import scratch_path
+    from caskledger.sources.sinks import TableSet, file_fingerprint
+    from caskledger.sources.tables import table_path
+
+    ts = TableSet(spark, root or scratch_path(spark, "settlement"))
+    run_id = file_fingerprint(spark, [table_path(base_dir, n) for n in SETTLEMENT_INPUTS])
+    st = Settlement.from_tables(spark, base_dir)
+    ts.write(run_id, "invoices", st.settled)
+    kept = ts.read(run_id, "invoices").select("invoice_id")
+    lines = st.lines.join(kept, "invoice_id", "left_semi")
+    ts.write(run_id, "invoice_lines", assign_dense_ids(lines, LINE_COLUMNS, "line_id"))
+    if ts.current() != run_id:
+        ts.switch(run_id)
+    return ts, run_id
+
+
 # --------------------------------------------------------------------- queries
 def settle_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The settled invoice table (flagship job)."""
+    """The settled invoice table as a plan (nothing written)."""
     return Settlement.from_tables(spark, base_dir).settled
 
 
+def settle_and_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagship job: settle, write headers and surviving lines, return the written headers."""
+    ts, run_id = write_settlement(spark, base_dir)
+    return ts.read(run_id, "invoices")
+
+
 def settled_invoice_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines surviving the purge, with a dense line id."""
+    """Lines surviving the purge, with a dense line id, as a plan."""
     return Settlement.from_tables(spark, base_dir, with_rules=False).settled_lines()
 
 
+def written_settled_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The surviving-lines table written next to the settled invoices."""
+    ts, run_id = write_settlement(spark, base_dir)
+    return ts.read(run_id, "invoice_lines")
+
+
 def invoice_gross(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gross amount of every priceable invoice."""
     return Settlement.from_tables(spark, base_dir, with_rules=False).kept.select(

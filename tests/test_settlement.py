@@ -106,3 +106,19 @@ def test_settling_is_repeatable_and_partition_independent(spark):
     b = Settlement(inv, lines, read_raw(spark, base, "price_history"),
                    read_raw(spark, base, "discount_rules")).settled.toPandas()
     assert diff_frames(b, a) is None
+
+
+def test_written_settlement_matches_plan_and_reruns_unchanged(spark):
+    import tempfile
+
+    from caskledger.plans.settlement import write_settlement
+
+    base = data_dir("odd")
+    root = tempfile.mkdtemp(prefix="settle-")
+    ts, run_id = write_settlement(spark, base, root)
+    st = Settlement.from_tables(spark, base)
+    assert diff_frames(ts.read(run_id, "invoices").toPandas(), st.settled.toPandas()) is None
+    assert diff_frames(ts.read(run_id, "invoice_lines").toPandas(),
+                       st.settled_lines().toPandas()) is None
+    ts2, run_id2 = write_settlement(spark, base, root)
+    assert run_id2 == run_id and ts2.current() == run_id
