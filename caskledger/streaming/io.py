@@ -8,16 +8,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caskledger.sources.sinks import TableSet
-from caskledger.sources.tables import conform, schema_ddl
+from caskledger.sources.tables import conform, schema_ddl, table_path
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str,
                 files_per_trigger: int = 1) -> DataFrame:
-    """The raw table ``name`` of ``base_dir`` as a stream of new files."""
-    raw = (spark.readStream.schema(schema_ddl(name))
-           .option("pathGlobFilter", f"{name}.parquet")
-           .option("maxFilesPerTrigger", str(files_per_trigger))
-           .parquet(base_dir))
+    """The raw table ``name`` of ``base_dir`` as a stream of new files.
+
+    The table is either a folder of Parquet files that keeps receiving new
+    ones, or a single Parquet file; each trigger takes up to
+    ``files_per_trigger`` files not seen before.
+    """
+    path = table_path(base_dir, name)
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = (spark.readStream.schema(schema_ddl(name))
+              .option("maxFilesPerTrigger", str(files_per_trigger)))
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        raw = reader.parquet(path)
+    else:
+        raw = reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
     return conform(raw, name)
 
 

@@ -65,3 +65,36 @@ def test_stream_settlement_equals_batch(spark):
     got = streaming.stream_settle_invoices(spark, base).toPandas()
     want = Settlement.from_tables(spark, base).settled.toPandas()
     assert diff_frames(got, want) is None
+
+
+def test_streams_over_many_out_of_order_batches(spark):
+    """Headers and lines arrive in several files, newest headers first and
+    many lines after their headers; the final results equal the batch jobs."""
+    from pyspark.sql import functions as F
+
+    from caskledger.sources.tables import read_raw
+
+    src = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    heads = read_raw(spark, src, "invoices")
+    lines = read_raw(spark, src, "invoice_lines")
+    cut1, cut2 = datetime.datetime(2006, 6, 1), datetime.datetime(2008, 6, 1)
+    for cond in [F.col("received_at") > cut2,
+                 (F.col("received_at") > cut1) & (F.col("received_at") <= cut2),
+                 F.col("received_at") <= cut1]:
+        heads.where(cond).coalesce(1).write.mode("append").parquet(f"{folder}/invoices.parquet")
+    bucket = F.pmod(F.xxhash64("invoice_id", "product_id", "quantity"), F.lit(3))
+    for b in range(3):
+        lines.where(bucket == b).coalesce(1).write.mode("append").parquet(
+            f"{folder}/invoice_lines.parquet")
+    for t in ("price_history", "discount_rules"):
+        read_raw(spark, src, t).write.parquet(f"{folder}/{t}.parquet")
+    got = streaming.stream_settle_invoices(spark, folder).toPandas()
+    want = Settlement.from_tables(spark, src).settled.toPandas()
+    assert diff_frames(got, want) is None
+    intake = streaming.stream_invoice_intake(spark, folder).toPandas()
+    assert int(intake.header_rows.sum()) == heads.count()
+    firsts = heads.groupBy("invoice_id").agg(F.min("received_at").alias("f")).groupBy(
+        F.to_date("f").alias("received_day")).count().toPandas()
+    merged = intake.merge(firsts, on="received_day", how="left").fillna(0)
+    assert (merged.new_invoices == merged["count"]).all()
