@@ -2,8 +2,9 @@
 
 A global ``row_number`` funnels every row through one task, and
 ``monotonically_increasing_id`` leaves gaps and changes with partitioning.
-Instead rows are range-partitioned on the sort key and sorted inside each
-partition, the result is checkpointed to the shared checkpoint folder so it
+Instead rows are range-partitioned on the sort key (the input is persisted
+meanwhile, because the partitioner samples it before the shuffle reads it)
+and sorted inside each partition, the result is checkpointed to the shared checkpoint folder so it
 is fixed even if executors are lost, each partition's row count is taken (a
 list as long as the number of partitions), and a row's id is the rows in
 earlier partitions plus its position in its own partition.
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,10 +46,13 @@ def assign_dense_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: st
     keys = _sort_keys(order_by)
     tie = F.xxhash64(*[F.col(c) for c in df.columns], F.spark_partition_id(),
                      F.monotonically_increasing_id())
-    ordered = (df.withColumn(_TIE, tie)
-               .repartitionByRange(n, *keys, F.col(_TIE))
+    # Range partitioning samples its input before shuffling it; keeping the
+    # staged rows (memory, spilling to disk) spares computing the input twice.
+    staged = df.withColumn(_TIE, tie).persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = (staged.repartitionByRange(n, *keys, F.col(_TIE))
                .sortWithinPartitions(*keys, F.col(_TIE))
                .checkpoint(eager=True))
+    staged.unpersist()
     counts = dict(ordered.groupBy(F.spark_partition_id().alias(_PID)).count().collect())
     parts = ordered.rdd.getNumPartitions()
     offsets, running = [], start

@@ -18,7 +18,8 @@ from caskledger.operators.joins import join_asof
 from caskledger.plans.dimensions import (calendar, employee_load, lookup_join,
                                          product_dimension)
 from caskledger.plans.reports import customer_regions
-from caskledger.plans.settlement import Settlement
+from caskledger.operators.identity import assign_dense_ids
+from caskledger.plans.settlement import LINE_COLUMNS, Settlement
 from caskledger.sources.tables import read_raw
 
 QUANTILE_ACCURACY = 10_000
@@ -49,16 +50,24 @@ def approx_top_products(spark: SparkSession, base_dir: str, share: float = 0.05)
 
 def sales_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each surviving invoice line with header, customer, region, product,
-    employee and calendar attributes; a missing dimension row leaves nulls."""
+    employee and calendar attributes; a missing dimension row leaves nulls.
+
+    Surviving lines meet their settled header in one shuffle on invoice_id,
+    take their as-of price sums from the broadcast price intervals, and get
+    dense line ids in (invoice, product, quantity) order, the same ids the
+    surviving-lines table carries.  Dimensions are joined last, each
+    broadcast when a bounded count shows it is small.
+    """
     st = Settlement.from_tables(spark, base_dir)
-    lines = st.settled_lines()
     head = st.settled.select("invoice_id", "invoice_date", "discount_id", "customer_id",
                              "employee_id")
-    j = lines.join(head, "invoice_id", "inner")
+    j = st.lines.join(head, "invoice_id", "inner")
     priced = st.price_sums.select("product_id", "effective_date", "valid_to", "price_sum")
     j = join_asof(j, priced, "product_id", "invoice_date", "effective_date", how="left",
                   small=st.prices_small)
-    j = j.withColumn("line_amount", F.col("quantity") * F.col("price_sum"))
+    j = j.withColumn("line_amount", F.col("quantity") * F.col("price_sum")).drop(
+        "effective_date", "valid_to", "price_sum")
+    j = assign_dense_ids(j, LINE_COLUMNS, "line_id")
     cust = customer_regions(spark, base_dir).select(
         "customer_id", "customer_type", "region", "state", "city")
     prod = product_dimension(read_raw(spark, base_dir, "beverages"), check_key=False).select(
