@@ -3,8 +3,10 @@
 * Quantiles use ``percentile_approx`` (a mergeable quantile sketch per year,
   combined map side), with an accuracy whose rank error is far inside 1% of
   the year's invoice count.
-* Distinct customers use ``approx_count_distinct`` (HyperLogLog++) with a 1%
-  relative standard deviation.
+* Distinct customers use a DataSketches HLL sketch per month
+  (``hll_sketch_agg`` with 2^14 slots, merged map side).  Small sets stay in
+  the sketch's exact list/set modes, which keeps months with few customers
+  exact; large ones have about 1% relative error.
 * Heavy hitters count lines per product with partial aggregation, which is
   exact and cheap because the product domain is a small dimension.
 """
@@ -23,6 +25,7 @@ from caskledger.plans.settlement import LINE_COLUMNS, Settlement
 from caskledger.sources.tables import read_raw
 
 QUANTILE_ACCURACY = 10_000
+HLL_LG_SLOTS = 14
 
 
 def approx_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,8 +39,9 @@ def approx_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_monthly_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Settlement.from_tables(spark, base_dir).settled
+    sketch = F.hll_sketch_agg("customer_id", HLL_LG_SLOTS)
     return (s.groupBy(F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month"))
-            .agg(F.approx_count_distinct("customer_id", 0.01).alias("customers")))
+            .agg(F.hll_sketch_estimate(sketch).alias("customers")))
 
 
 def approx_top_products(spark: SparkSession, base_dir: str, share: float = 0.05) -> DataFrame:
