@@ -6,7 +6,7 @@ and fact tables, builds a holiday-aware calendar, prices invoice lines as of
 their invoice date, purges invoices that cannot be priced, picks the best
 eligible discount and stores payable totals.  Every job is a DataFrame plan
 that Spark optimises and runs in parallel; no step gathers a fact table on
-the driver.
+the Spark driver.
 
 Layout:
 

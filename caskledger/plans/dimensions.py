@@ -175,7 +175,7 @@ def fill_empty(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.select(*cols)
 
 
-def fill_empty_reference(spark: SparkSession, base_dir: str) -> DataFrame:
+def fill_empty_employees(spark: SparkSession, base_dir: str) -> DataFrame:
     """The employee feed typed the way a loader that keeps no nulls types it.
 
     Every feed row is typed (id as bigint, dates day-first); an empty or
