@@ -98,3 +98,18 @@ def test_streams_over_many_out_of_order_batches(spark):
         F.to_date("f").alias("received_day")).count().toPandas()
     merged = intake.merge(firsts, on="received_day", how="left").fillna(0)
     assert (merged.new_invoices == merged["count"]).all()
+
+
+def test_stream_stock_hourly_equals_batch(spark):
+    from pyspark.sql import functions as F
+
+    from caskledger.plans.dimensions import accepted_stock_rows
+
+    base = data_dir("odd")
+    got = streaming.stream_stock_hourly(spark, base).toPandas()
+    want = (accepted_stock_rows(spark, base)
+            .groupBy("product_id",
+                     F.date_trunc("hour", "stock_time").cast("timestamp_ntz").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.sum("quantity").cast("bigint").alias("quantity_sum"))).toPandas()
+    assert diff_frames(got, want) is None
