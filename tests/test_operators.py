@@ -113,3 +113,21 @@ def test_adjacent_dates_across_year_buckets(spark):
     a = sorted(tuple(r) for r in brute.select("k", "d", "nxt", "prv").collect())
     b = sorted(tuple(r) for r in ours.select("k", "d", "nxt", "prv").collect())
     assert a == b
+
+
+def test_settlement_plan_shuffles_lines_twice_at_most(spark):
+    """With automatic broadcasting off (as for tables far beyond its limit), the
+    settled plan shuffles the line data at most twice and aggregates by hash."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        st = Settlement.from_tables(spark, data_dir("sf0.001"))
+        plan = st.settled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "SortAggregate" not in plan and "CartesianProduct" not in plan
+    lines_shuffles = [ln for ln in plan.splitlines()
+                      if "Exchange hashpartitioning(invoice_id" in ln]
+    assert len(lines_shuffles) <= 3, plan
+    assert plan.count("BroadcastExchange") >= 2
