@@ -23,14 +23,18 @@ Plan
 2. Lines are pre-aggregated per (invoice, product) with partial aggregation,
    so repeated rows and hot invoices shrink before they are shuffled; the
    result is joined to the headers on invoice_id.
-3. Prices become validity intervals (a window over the small price table)
-   and are broadcast after a size check; the line side is not shuffled for
-   the as-of join.
+3. Prices become validity intervals (windows by product and year, so a
+   product with a long history is spread over tasks) and are broadcast
+   after a size check, so the line side is not shuffled for the as-of join;
+   above the bound the join runs on (product, month) buckets instead.
 4. Gross, line counts and unpriced counts are summed per invoice on the
    partitioning the join already produced, so no further shuffle is needed.
 5. Discount rules are numbered best first, broadcast (size-checked), and the
    smallest eligible number per invoice is kept with a hash aggregation on
    the same partitioning, again without a shuffle.
+6. ``write_settlement`` writes headers, then selects the surviving lines
+   against the written headers and numbers them, and publishes both tables
+   together.
 """
 
 from __future__ import annotations
