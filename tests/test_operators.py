@@ -118,14 +118,16 @@ def test_adjacent_dates_across_year_buckets(spark):
 def test_settlement_plan_shuffles_lines_twice_at_most(spark):
     """With automatic broadcasting off (as for tables far beyond its limit), the
     settled plan shuffles the line data at most twice and aggregates by hash."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                             "spark.sql.adaptive.enabled")}
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         st = Settlement.from_tables(spark, data_dir("sf0.001"))
         plan = st.settled._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        for k, v in before.items():
+            spark.conf.set(k, v)
     assert "SortAggregate" not in plan and "CartesianProduct" not in plan
     lines_shuffles = [ln for ln in plan.splitlines()
                       if "Exchange hashpartitioning(invoice_id" in ln]
