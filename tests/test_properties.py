@@ -172,3 +172,80 @@ def test_stock_times_match_brute_force(spark, parts):
         want = base + datetime.timedelta(hours=hour, minutes=mi, seconds=s)
         assert carry == want
         assert strict == (want if mi < 60 and s < 60 else None)
+
+
+ORDER = ["CUSTOMER_ID", "FULL_NAME", "BIRTH_DATE", "CITY", "STATE", "ZIPCODE"]
+
+
+def brute_customers(records, zips):
+    import re
+    import xml.etree.ElementTree as ET
+
+    def birth(t):
+        t = t.strip()
+        try:
+            if re.fullmatch(r"\d{4}-\d{2}-\d{2}", t):
+                return datetime.date.fromisoformat(t)
+            if re.fullmatch(r"\d{1,2}/\d{1,2}/\d{4}", t):
+                d, m, y = (int(x) for x in t.split("/"))
+                return datetime.date(y, m, d)
+        except ValueError:
+            return None
+        return None
+
+    cands = {}
+    valid = {}
+    for rid, feed, text in records:
+        try:
+            root = ET.fromstring(text)
+        except ET.ParseError:
+            valid[rid] = False
+            continue
+        tags = [c.tag for c in root]
+        ok = (root.tag == "cliente" and all(t in ORDER for t in tags)
+              and tags == sorted(set(tags), key=ORDER.index))
+        vals = {c.tag: (c.text or "") for c in root}
+        for tag, top in (("CUSTOMER_ID", 65535), ("ZIPCODE", 4294967295)):
+            if ok and tag in vals:
+                v = vals[tag].strip()
+                ok = v.isdigit() and v.isascii() and int(v) <= top
+        valid[rid] = ok
+        if not ok:
+            continue
+        name = vals.get("FULL_NAME", "").strip() or None
+        b = vals.get("BIRTH_DATE", "").strip() or None
+        if "CUSTOMER_ID" not in vals or name is None or b is None or "ZIPCODE" not in vals:
+            continue
+        if birth(b) is None or int(vals["ZIPCODE"].strip()) not in zips:
+            continue
+        cands.setdefault(int(vals["CUSTOMER_ID"].strip()), []).append(
+            (int(vals["CUSTOMER_ID"].strip()), name, birth(b), feed, int(vals["ZIPCODE"].strip())))
+    loaded = sorted(v[0] for v in cands.values() if len(v) == 1 and len(v[0][1]) <= 50)
+    return valid, loaded
+
+
+element = st.tuples(
+    st.sampled_from(ORDER + ["NOTE"]),
+    st.sampled_from(["7", " 12 ", "70000", "x", "", "1979-02-28", "31/2/1980", "2/3/1970",
+                     "A &amp; B", "  Ñoño ", "L" * 51, "777", "00777", "4294967296"]))
+
+
+@SLOW
+@given(st.lists(st.tuples(st.lists(element, max_size=7), st.sampled_from(["retail", "wholesale"]),
+                          st.booleans()), min_size=1, max_size=10))
+def test_customer_records_match_brute_force(spark, recs):
+    records = []
+    for n, (elements, feed, broken) in enumerate(recs):
+        body = "".join(f"<{t}>{v}</{t}>" for t, v in elements)
+        text = f"<cliente>{body}</cliente>" if not broken else f"<cliente>{body}<cliente>"
+        records.append((n + 1, feed, text))
+    df = spark.createDataFrame(records, "record_id bigint, feed string, record string")
+    regions = spark.createDataFrame([(777, "R", "S", "C")],
+                                    "zip_code int, region string, state string, city string")
+    want_valid, want_loaded = brute_customers(records, {777})
+    got_valid = {r.record_id: r.valid for r in
+                 dims.validate_customer_records(spark, df).select("record_id", "valid").collect()}
+    assert got_valid == want_valid
+    dim, rejects = dims.customer_load(spark, df, regions)
+    assert sorted(r.customer_id for r in dim.collect()) == want_loaded
+    assert dim.count() + rejects.count() == len(records)
