@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskledger.functions.text import trim_text
-from caskledger.operators.broadcast import broadcast_if_small
+from caskledger.operators.broadcast import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from caskledger.operators.checks import null_counts, orphan_rows
 from caskledger.operators.dedupe import exact_distinct
 from caskledger.plans.dimensions import (EMPLOYEE_LIMITS, catalogue_ids, customer_load,
@@ -121,39 +121,43 @@ def invalid_discount_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     return flags.where(F.col("end_before_start") | F.col("null_percent") | F.col("null_minimum"))
 
 
-def discount_rule_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pairs of rules whose active periods share a day.
+def overlapping_rule_pairs(rules: DataFrame,
+                           broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Pairs of rules (a < b) whose inclusive active periods share a day.
 
-    A self range-join on the rule table: it is a small dimension of rules,
-    and the join condition (a < b and the intervals intersect) keeps the
-    output to the overlapping pairs only.
+    A null end is open and a rule ending before it starts is active on no
+    day.  A small rule table (checked) is range-joined to itself with a
+    broadcast; a large one meets itself only inside the months both rules
+    cover, and each pair is kept once.
     """
-    r = (read_raw(spark, base_dir, "discount_rules")
-         .where(F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
+    r = (rules.where(F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
          .select("discount_id", "start_date", "end_date"))
     a = r.select(*[F.col(c).alias(f"{c}_a") for c in r.columns])
     b = r.select(*[F.col(c).alias(f"{c}_b") for c in r.columns])
     cond = ((F.col("discount_id_a") < F.col("discount_id_b"))
             & (F.col("end_date_a").isNull() | (F.col("start_date_b") <= F.col("end_date_a")))
             & (F.col("end_date_b").isNull() | (F.col("start_date_a") <= F.col("end_date_b"))))
-    small = broadcast_if_small(b)
-    if small is not None:
-        pairs = a.join(small, cond, "inner")
+    if fits_broadcast(b, broadcast_rows):
+        pairs = a.join(F.broadcast(b), cond, "inner")
     else:
-        # A large rule table: meet rules only inside the months they share,
-        # then keep each pair once.
         last = r.agg(F.max(F.greatest("start_date", F.coalesce("end_date", "start_date")))).first()[0]
 
         def months(df: DataFrame, s: str) -> DataFrame:
             start = F.year(f"start_date_{s}") * 12 + F.month(f"start_date_{s}")
             end_d = F.coalesce(F.col(f"end_date_{s}"), F.lit(last))
-            return df.withColumn(f"_m_{s}", F.explode(F.sequence(start, F.year(end_d) * 12 + F.month(end_d))))
+            return df.withColumn(f"_m_{s}", F.explode(
+                F.sequence(start, F.year(end_d) * 12 + F.month(end_d))))
 
         pairs = (months(a, "a").join(months(b, "b"), (F.col("_m_a") == F.col("_m_b")) & cond)
                  .drop("_m_a", "_m_b").dropDuplicates(["discount_id_a", "discount_id_b"]))
-    last = F.when(F.col("end_date_a").isNull(), F.col("end_date_b")) \
+    last_day = F.when(F.col("end_date_a").isNull(), F.col("end_date_b")) \
         .when(F.col("end_date_b").isNull(), F.col("end_date_a")) \
         .otherwise(F.least("end_date_a", "end_date_b"))
     return pairs.select("discount_id_a", "discount_id_b",
                         F.greatest("start_date_a", "start_date_b").alias("first_shared_day"),
-                        last.alias("last_shared_day"))
+                        last_day.alias("last_shared_day"))
+
+
+def discount_rule_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of discount rules whose active periods share at least one day."""
+    return overlapping_rule_pairs(read_raw(spark, base_dir, "discount_rules"))

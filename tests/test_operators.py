@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
+
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -133,3 +135,13 @@ def test_settlement_plan_shuffles_lines_twice_at_most(spark):
                       if "Exchange hashpartitioning(invoice_id" in ln]
     assert len(lines_shuffles) <= 3, plan
     assert plan.count("BroadcastExchange") >= 2
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rule_overlaps_large_path_matches_broadcast(spark, folder):
+    from caskledger.plans.quality import overlapping_rule_pairs
+
+    rules = read_raw(spark, data_dir(folder), "discount_rules")
+    small = sorted(tuple(r) for r in overlapping_rule_pairs(rules).collect())
+    large = sorted(tuple(r) for r in overlapping_rule_pairs(rules, broadcast_rows=0).collect())
+    assert small == large and small
