@@ -113,3 +113,23 @@ def test_stream_stock_hourly_equals_batch(spark):
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.sum("quantity").cast("bigint").alias("quantity_sum"))).toPandas()
     assert diff_frames(got, want) is None
+
+
+def test_resume_ignores_a_half_written_table(spark, small):
+    root = tempfile.mkdtemp(prefix="wh-half-")
+    with pytest.raises(warehouse.BuildInterrupted):
+        warehouse.build(spark, small, root, stop_after=2)
+    run_id = warehouse.file_fingerprint(
+        spark, [warehouse.table_path(small, n) for n in warehouse.RAW_SCHEMAS])
+    ts = TableSet(spark, root)
+    # A write cut short: rows on disk for the next table but no success marker.
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        spark.range(5).write.parquet(f"{ts.version_path(run_id, 'dim_employee')}/attempt-cut")
+    finally:
+        spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    assert not ts.is_complete(run_id, "dim_employee")
+    _, counts = warehouse.build(spark, small, root)
+    got = {r.table_name: r.row_count for r in counts.collect()}
+    assert got["dim_employee"] == warehouse.dims.load_employees(spark, small).count()
+    assert ts.current() == run_id
