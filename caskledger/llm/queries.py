@@ -23,7 +23,8 @@ def in_held_out_fold() -> Column:
 
 def benchmark_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that contain benchmark items."""
-    return decontaminate.find_contained(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    return decontaminate.find_contained(
+        read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark")).drop("text_hash")
 
 
 def corpus_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that are nearly the same."""
-    return near_dedup.group_near_duplicates(read_table(spark, base_dir, "documents"))
+    return near_dedup.group_near_duplicates(read_table(spark, base_dir, "documents")).drop("text_hash")
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
