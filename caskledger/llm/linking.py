@@ -8,6 +8,8 @@ still apart are compared with each other, so that no link between groups is lost
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,37 +55,41 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def link_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def test_all(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between members (bucket, node, at, size) of a bucket that are in different
+    groups ``at``, by testing each such pair."""
+    other = apart.select("bucket", F.col("node").alias("b"), F.col("at").alias("b_at"), F.col("size").alias("b_size"))
+    pairs = (apart.join(other, "bucket").where("at < b_at")
+             .where(100 * F.least("size", "b_size") >= percent * F.greatest("size", "b_size"))
+             .select(F.col("node").alias("a"), "b").distinct())
+    return confirm(pairs, sets, percent)
+
+
+def link_buckets(members: DataFrame, sets: DataFrame, percent: int,
+                 test_rest: Callable[[DataFrame, DataFrame, int], DataFrame] = test_all) -> DataFrame:
     """Components (node, component) of the similar items among ``members`` (bucket, node).
 
     ``sets`` (node, items) gives each member's distinct items. Two nodes are linked if they share
     a bucket and ``percent`` of their union. If ``members`` has the number of items as ``size``,
-    pairs of too different sizes are not fetched.
+    pairs of too different sizes are not fetched. ``test_rest`` compares what is still apart.
     """
     if "size" not in members.columns:
         members = members.withColumn("size", F.lit(1))
     groups = None
     for turn in range(3):
-        if groups is None:
-            apart = members.withColumn("at", F.col("node"))
-        else:
-            apart = members.join(groups, "node", "left").withColumn("at", F.coalesce("component", "node")).drop("component")
-        spread = apart.groupBy("bucket").agg(
-            F.min("at").alias("low"), F.max("at").alias("high"), F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "at", "size")).alias("hub"))
-        spread = spread.where("low < high")
-        if turn < 2:
-            hubs = spread.select("bucket", F.col("hub.node").alias("b"), F.col("hub.at").alias("b_at"), F.col("hub.size").alias("b_size"))
+        known = connected_components(groups) if turn else None
+        apart = (members.withColumn("at", F.col("node")) if known is None else
+                 members.join(known, "node", "left").withColumn("at", F.coalesce("component", "node")).drop("component"))
+        hub = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "at", "size")).alias("hub")
+        spread = apart.groupBy("bucket").agg(F.min("at").alias("low"), F.max("at").alias("high"), hub).where("low < high")
+        if turn == 2:
+            found = test_rest(apart.join(spread.select("bucket"), "bucket"), sets, percent)
         else:
-            hubs = (apart.join(spread.select("bucket"), "bucket")
-                    .select("bucket", F.col("node").alias("b"), F.col("at").alias("b_at"), F.col("size").alias("b_size")))
-        pairs = (apart.join(hubs, "bucket").where("at != b_at" if turn < 2 else "at < b_at")
-                 .where(100 * F.least("size", "b_size") >= percent * F.greatest("size", "b_size"))
-                 .select(F.col("node").alias("a"), "b").distinct())
-        found = stored(confirm(pairs, sets, percent), "confirmed")
-        if groups is not None:
-            if found.isEmpty():
-                continue
-            # Earlier groups stay together: each node keeps its link to its component.
-            found = found.union(groups.select("node", "component"))
-        groups = connected_components(found)
-    return groups
+            pairs = (apart.join(spread.select("bucket", "hub"), "bucket").where("at != hub.at")
+                     .where(100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size"))
+                     .select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct())
+            found = confirm(pairs, sets, percent)
+        # What earlier turns joined stays together by each node's link to its component.
+        found = stored(found, "confirmed")
+        groups = found if known is None else found.union(known.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    return known if found.isEmpty() else connected_components(groups)

@@ -23,6 +23,8 @@ from caskledger.llm.words import mix, shingle_sets, text_blocks
 BANDS, ROWS = 36, 5
 #: Shingles that are ranked at a time, so that they stay in the processor's cache.
 AT_ONCE = 1 << 16
+#: Members of a bucket that are compared with as many others in one task.
+BLOCK = 500
 
 SIGNED = "doc_id long, text_hash long, n_shingles int, low long, high long, bands array<long>"
 
@@ -94,6 +96,39 @@ def whole_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("node", "text").mapInArrow(sets, "node long, items array<long>")
 
 
+def test_in_blocks(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of a bucket that are still in different groups.
+
+    A bucket is cut into blocks of about BLOCK members, and each task compares two blocks, so that
+    no bucket is too large for a task and only links leave it.
+    """
+    def compare(table: pa.Table) -> pa.Table:
+        nodes, at = table["node"].to_numpy(), table["at"].to_numpy()
+        items = table["items"].combine_chunks()
+        sizes = np.diff(items.offsets.to_numpy())
+        numbers, ids = np.unique(items.flatten().to_numpy(), return_inverse=True)
+        starts = np.cumsum(sizes) - sizes
+        groups, group, members = np.unique(at, return_inverse=True, return_counts=True)
+        marked, links = np.zeros(len(numbers), np.int32), []
+        # The largest group needs no search of its own: the others' searches meet it.
+        for i in np.flatnonzero(group != members.argmax()):
+            own = ids[starts[i]:starts[i] + sizes[i]]
+            marked[own] = 1
+            shared = np.add.reduceat(marked[ids], starts)
+            marked[own] = 0
+            near = (100 * shared >= percent * (sizes + sizes[i] - shared)) & (at != at[i])
+            # One link to each group is enough to join it.
+            links += [(nodes[i], nodes[j]) for j in np.flatnonzero(near)[np.unique(at[near], return_index=True)[1]]]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    blocks = apart.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = (apart.join(blocks, "bucket").withColumn("own", F.pmod(F.hash("node"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    keys = ["bucket", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second")]
+    return (dealt.select(*keys, "node", "at").join(sets, "node").groupBy("bucket", "first", "second")
+            .applyInArrow(compare, "a long, b long").distinct())
+
+
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) that share at least ``percent`` of the union of
     their distinct shingles of ``width`` words, directly or through others.
@@ -116,7 +151,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     meeting = nodes.join(members.select("node").distinct(), "node").select("node", "holder")
     texts = docs.join(meeting, (F.xxhash64("text") == F.col("holder.text_hash")) & docs.doc_id.eqNullSafe(F.col("holder.doc_id")))
     sets = stored(whole_sets(texts, width).dropDuplicates(["node"]), "sets")
-    groups = link_buckets(members, sets, percent)
+    groups = link_buckets(members, sets, percent, test_in_blocks)
 
     first = nodes.join(groups, "node", "left").select("low", "high", "first", F.coalesce("component", "node").alias("component"))
     lowest = first.groupBy("component").agg(F.min("first").alias("component_id"))
