@@ -10,6 +10,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,7 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.letters = byte_letters()
         self.known: dict[str, list[int]] = {}
+        self.whole: dict[str, list[int]] = {}
 
     def part(self, text: str) -> list[int]:
         """Ids of one part of a word: letters only, or marks only."""
@@ -62,15 +64,16 @@ class WordEncoder:
     def words(self, words: list[str]) -> list[list[int]]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        out: list = []
+        if len(self.whole) > REMEMBERED:
+            self.whole.clear()
+        out = [*map(self.whole.get, words)]
         odd = []
-        for i, word in enumerate(words):
-            if plain := PLAIN.fullmatch(word):
+        for i in [i for i, ids in enumerate(out) if ids is None]:
+            if plain := PLAIN.fullmatch(words[i]):
                 letters, marks = plain.groups()
                 ids = self.part(letters.lower())
-                out.append(ids + self.part(marks) if marks else ids)
+                out[i] = self.whole[words[i]] = ids + self.part(marks) if marks else ids
             else:
-                out.append(None)
                 odd.append(i)
         encoded = self.tokenizer.encode_batch_fast([words[i] for i in odd], add_special_tokens=False)
         for i, e in zip(odd, encoded, strict=True):
@@ -87,7 +90,7 @@ class WordEncoder:
             starts = starts + np.arange(len(starts))
             ids.append([end])
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for word in ids for i in word), np.uint32, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
         firsts = np.concatenate([[0], np.cumsum(lengths)])
         sizes = lengths[codes]
         ends = np.concatenate([[0], np.cumsum(sizes)])
