@@ -64,10 +64,11 @@ def stem_counts(examples: DataFrame) -> DataFrame:
 
 
 def telling_stems(examples: DataFrame, toxic: int, clean: int) -> list[str]:
+    """Stems that mostly occur in toxic examples, and more so than chance explains."""
     a, b, all_ = F.col("toxic"), F.col("clean"), toxic + clean
     gap = a * F.lit(float(clean)) - b * F.lit(float(toxic))
     chi2 = all_ * gap * gap / ((a + b) * (all_ - a - b) * F.lit(float(max(toxic, 1)) * max(clean, 1)))
-    rows = (stem_counts(examples).where((a + b >= 3) & (a + b < all_)).withColumn("chi2", chi2)
+    rows = (stem_counts(examples).where((a + b >= 3) & (a + b < all_) & (a >= b)).withColumn("chi2", chi2)
             .where(F.col("chi2") >= LEAST_CHI2).orderBy(F.desc("chi2"), "stem").limit(MAX_STEMS).collect())
     return [r.stem for r in rows]
 
@@ -134,13 +135,11 @@ class Examples:
             if len(cosines) >= k and cosines[k - 1] > bound[order[at]] + 1e-9:
                 break
             some = np.flatnonzero(np.isin(block, order[at:at + 8]))
-            scores: dict[int, float] = {}
-            for j in some:
-                span = slice(self.begins[lists[j]], self.ends[lists[j]])
-                for row, weight in zip(self.rows[span].tolist(), (worth[j] * self.weights[span]).tolist(), strict=True):
-                    scores[row] = scores.get(row, 0.0) + weight
-            found = np.concatenate([found, np.fromiter(scores, int, len(scores))])
-            cosines = np.concatenate([cosines, np.fromiter(scores.values(), float, len(scores))])
+            begins, sizes = self.begins[lists[some]], (self.ends - self.begins)[lists[some]]
+            postings = np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            rows, row = np.unique(self.rows[postings], return_inverse=True)
+            found = np.concatenate([found, rows])
+            cosines = np.concatenate([cosines, np.bincount(row, np.repeat(worth[some], sizes) * self.weights[postings])])
             best = np.lexsort((found, -cosines))[:k]
             found, cosines = found[best], cosines[best]
         return found, cosines
@@ -181,7 +180,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     """Score each row of ``docs`` (doc_id, text) by examples that ``labels`` (doc_id, toxic) marks.
 
     Returns doc_id, text_hash, score (0 to 1) and evidence, the nearest examples. At most ``max_examples``
-    labelled documents, chosen by a hash of their id, are used as examples; every document is
+    labelled documents, chosen by a hash of their id, are used as examples, equal texts once; every document is
     scored and counts towards document frequencies. Where an id has several labels the highest
     holds, and null ids or labels are no examples. A null or empty text, like any without a known
     stem, gets the share of toxic examples among those without one; without examples it is 0.5.
@@ -190,7 +189,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
               .groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     examples = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-                      .join(F.broadcast(chosen), "doc_id"), "examples")
+                      .join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"]), "examples")
     sizes = {r.toxic: r.n for r in examples.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     vocabulary = telling_stems(examples, sizes.get(1, 0), sizes.get(0, 0))
     described = stored(describe(docs, vocabulary), "stems")
