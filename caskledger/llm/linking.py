@@ -8,13 +8,14 @@ still apart are compared with each other, so that no link between groups is lost
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskledger.llm.storage import stored
 
+#: Members of a bucket that are compared with as many others in one row.
+BLOCK = 250
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each node of ``links`` (a, b) can reach, as (node, component).
@@ -55,23 +56,37 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def test_all(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between members (bucket, node, at, size) of a bucket that are in different
-    groups ``at``, by testing each such pair."""
-    other = apart.select("bucket", F.col("node").alias("b"), F.col("at").alias("b_at"), F.col("size").alias("b_size"))
-    pairs = (apart.join(other, "bucket").where("at < b_at")
-             .where(100 * F.least("size", "b_size") >= percent * F.greatest("size", "b_size"))
-             .select(F.col("node").alias("a"), "b").distinct())
-    return confirm(pairs, sets, percent)
+def link_groups(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Which groups ``at`` have a link between two of their members (bucket, node, at) that share
+    a bucket, as (a, b).
+
+    A bucket is cut into blocks of about BLOCK members, and each row compares two blocks, so that
+    no bucket is too large for a task and only links between groups become rows.
+    """
+    blocks = apart.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = (apart.join(blocks, "bucket").withColumn("own", F.pmod(F.hash("node"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("bucket", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "node", "at"))
+    held = (dealt.join(sets, "node").groupBy("bucket", "first", "second")
+            .agg(F.collect_list(F.struct("at", "items")).alias("held")))
+
+    def similar(x: Column, y: Column) -> Column:
+        n, m = F.size(x["items"]), F.size(y["items"])
+        alike = 100 * F.least(n, m) >= percent * F.greatest(n, m)
+        # The union is both sizes less what is shared.
+        return (x["at"] < y["at"]) & alike & ((100 + percent) * F.size(F.array_intersect(x["items"], y["items"])) >= percent * (n + m))
+
+    links = F.transform("held", lambda x: F.array_distinct(F.transform(
+        F.filter("held", lambda y: similar(x, y)), lambda y: F.struct(x["at"].alias("a"), y["at"].alias("b")))))
+    return held.select(F.inline(F.array_distinct(F.flatten(links)))).distinct()
 
 
-def link_buckets(members: DataFrame, sets: DataFrame, percent: int,
-                 test_rest: Callable[[DataFrame, DataFrame, int], DataFrame] = test_all) -> DataFrame:
+def link_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components (node, component) of the similar items among ``members`` (bucket, node).
 
     ``sets`` (node, items) gives each member's distinct items. Two nodes are linked if they share
     a bucket and ``percent`` of their union. If ``members`` has the number of items as ``size``,
-    pairs of too different sizes are not fetched. ``test_rest`` compares what is still apart.
+    pairs of too different sizes are not fetched.
     """
     if "size" not in members.columns:
         members = members.withColumn("size", F.lit(1))
@@ -83,7 +98,7 @@ def link_buckets(members: DataFrame, sets: DataFrame, percent: int,
         hub = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "at", "size")).alias("hub")
         spread = apart.groupBy("bucket").agg(F.min("at").alias("low"), F.max("at").alias("high"), hub).where("low < high")
         if turn == 2:
-            found = test_rest(apart.join(spread.select("bucket"), "bucket"), sets, percent)
+            found = link_groups(apart.join(spread.select("bucket"), "bucket"), sets, percent)
         else:
             pairs = (apart.join(spread.select("bucket", "hub"), "bucket").where("at != hub.at")
                      .where(100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size"))
