@@ -102,6 +102,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     null texts and texts without words link with nothing. Rows with the same id are judged each by
     its text, and a null id is only kept in a group without other ids.
     """
+    docs = docs.select("doc_id", "text")
     signed = stored(sign(docs, width), "signed")
     # One node for each distinct set, and one document by which to fetch its text.
     nodes = stored(signed.where("n_shingles > 0").groupBy("low", "high")

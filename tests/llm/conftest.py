@@ -1,0 +1,12 @@
+import pytest
+
+
+@pytest.fixture(scope="session")
+def odd_docs(spark):
+    """Made-up rows: nulls, empty and blank texts, repeated rows and ids, a long text, and columns
+    whose names the operators use themselves."""
+    long = " ".join(f"word{i % 997} part{i}" for i in range(9000))
+    story = "the quick brown fox jumps over the lazy dog while seven wizards brew a potion of old ale"
+    rows = [(1, story), (1, story), (2, story), (3, story + " tonight"), (3, "another text"), (4, None), (None, story),
+            (None, None), (5, ""), (6, " \n\t "), (7, "one two"), (8, "One  two"), (9, long), (10, f"{story}\n{long}")]
+    return spark.createDataFrame([(i, t, "x", 0) for i, t in rows], "doc_id long, text string, hash string, node int")
