@@ -21,13 +21,13 @@ def blank_to_null(col: Column | str) -> Column:
     return F.when(F.length(t) > 0, t)
 
 
-def digits_to_long(col: Column | str, max_digits: int = 18) -> Column:
+def digits_to_long(col: Column | str) -> Column:
     """Read trimmed text made only of decimal digits as a long; else null.
 
-    Leading zeros are dropped ("00777" is 777).  Signs, spaces inside the
-    number and other characters make the value null, as does a number longer
-    than ``max_digits`` digits, so the result always fits a long.
+    Leading zeros are dropped, however many ("00777" is 777).  Signs, spaces
+    inside the number and other characters make the value null, as does a
+    number beyond the range of a long.
     """
     t = trim_text(col)
-    ok = t.rlike(r"^[0-9]{1,%d}$" % max_digits)
-    return F.when(ok, t.try_cast("bigint"))
+    significant = F.regexp_replace(t, "^0+(?=[0-9])", "")
+    return F.when(t.rlike(r"^[0-9]+$"), significant.try_cast("bigint"))

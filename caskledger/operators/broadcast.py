@@ -1,8 +1,8 @@
 """Size-checked broadcasting.
 
-A side is broadcast only after a bounded count proves it is small; otherwise
-callers switch to a shuffle-based plan.  The count reads at most
-``max_rows + 1`` rows, so the check itself never scans a large table.
+A side is broadcast only after a count proves it is small; otherwise
+callers switch to a shuffle-based plan.  Each partition is counted where it is
+read, and only the counts are brought together.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     if max_rows <= 0:
         return False
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame | None:

@@ -42,7 +42,7 @@ def _first_failure(*checks) -> F.Column:
 def region_rows(zip_areas: DataFrame) -> DataFrame:
     """Trimmed region rows with the ZIP as an integer (null when not all digits)."""
     return zip_areas.select(
-        digits_to_long("zip_code", 9).cast("int").alias("zip_code"),
+        digits_to_long("zip_code").try_cast("int").alias("zip_code"),
         trim_text("region").alias("region"), trim_text("state").alias("state"),
         trim_text("city").alias("city"))
 
@@ -55,6 +55,14 @@ def region_dimension(zip_areas: DataFrame, check_key: bool = True) -> DataFrame:
     return dim
 
 
+def region_rejects(zip_areas: DataFrame) -> DataFrame:
+    """Feed rows without a usable ZIP, as delivered, with the reason."""
+    unusable = digits_to_long("zip_code").try_cast("int").isNull()
+    return zip_areas.where(unusable).withColumn(
+        "reason", F.when(blank_to_null("zip_code").isNull(), "missing ZIP code")
+        .otherwise("ZIP code is not a number in range"))
+
+
 def load_regions(spark: SparkSession, base_dir: str) -> DataFrame:
     return region_dimension(read_raw(spark, base_dir, "zip_areas"))
 
@@ -179,19 +187,22 @@ def fill_empty_employees(spark: SparkSession, base_dir: str) -> DataFrame:
     """The employee feed typed the way a loader that keeps no nulls types it.
 
     Every feed row is typed (id as bigint, dates day-first); an empty or
-    missing text field becomes "", an empty id 0, and dates that are empty or
-    unreadable stay null because a date has no empty value.
+    missing text field becomes "" and an empty id 0.  An id that is there but
+    unreadable stays null, and so do dates that are empty or unreadable,
+    because a date has no empty value.
     """
     feed = read_raw(spark, base_dir, "employee_feed")
-    typed = feed.select(
-        digits_to_long("employee_id").alias("employee_id"),
+    others = [
         blank_to_null("full_name").alias("employee_name"),
         blank_to_null("category").alias("category"),
         parse_day_first("employment_date").alias("hire_date"),
         parse_day_first("birth_date").alias("birth_date"),
         blank_to_null("education_level").alias("education_level"),
-        blank_to_null("gender").alias("gender"))
-    return fill_empty(typed, {"employee_id": "bigint", "employee_name": "string",
+        blank_to_null("gender").alias("gender")]
+    unreadable = blank_to_null("employee_id").isNotNull() & digits_to_long("employee_id").isNull()
+    typed = feed.select(F.when(~unreadable, F.coalesce(digits_to_long("employee_id"), F.lit(EMPTY_VALUES["bigint"])))
+                        .alias("employee_id"), *others)
+    return fill_empty(typed, {"employee_name": "string",
                               "category": "string", "education_level": "string",
                               "gender": "string"})
 
@@ -407,7 +418,7 @@ def load_delivery(spark: SparkSession, folder: str) -> DataFrame:
     checked = stock_checked(feed["stock_feed"], feed["beverages"])
     cal = calendar(spark, feed["holiday_list"])
     counts = [
-        ("dim_region", regions.count(), 0),
+        ("dim_region", regions.count(), region_rejects(feed["zip_areas"]).count()),
         ("dim_product", products.count(), 0),
         ("dim_employee", employees.count(), rejected_employees.count()),
         ("dim_customer", customers.count(), rejected_customers.count()),

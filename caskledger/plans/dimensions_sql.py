@@ -1,9 +1,10 @@
 """Independent DuckDB statements of what the simpler dimension loads return."""
 
 REGION_DIMENSION_SQL = """
-SELECT CAST(trim(zip_code) AS INTEGER) AS zip_code, trim(region) AS region,
+SELECT TRY_CAST(trim(zip_code) AS INTEGER) AS zip_code, trim(region) AS region,
        trim(state) AS state, trim(city) AS city
-FROM zip_areas WHERE regexp_full_match(trim(zip_code), '[0-9]{1,9}')
+FROM zip_areas
+WHERE regexp_full_match(trim(zip_code), '[0-9]+') AND TRY_CAST(trim(zip_code) AS INTEGER) IS NOT NULL
 """
 
 PRODUCT_DIMENSION_SQL = """

@@ -364,3 +364,9 @@ def line_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unpriced_lines_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return Settlement.from_tables(spark, base_dir, with_rules=False).unpriced_lines()
+
+
+def numbered_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every invoice line, copies included, with a dense id in the order of its columns."""
+    lines = read_raw(spark, base_dir, "invoice_lines").select(*LINE_COLUMNS)
+    return assign_dense_ids(lines, LINE_COLUMNS, "line_id").select("line_id", *LINE_COLUMNS)

@@ -2,7 +2,7 @@
 
 They are written for DuckDB over the raw tables registered as views under
 their own names, in a deliberately different form from the Spark plans
-(correlated MAX subquery for the as-of price, ROW_NUMBER for the best rule),
+(an as-of join on distinct price days, window ranks for the best rule),
 so the tests can compare two derivations of the same answer.
 """
 
@@ -16,14 +16,17 @@ WITH hdr AS (
   GROUP BY invoice_id
   HAVING count(*) = 1
 ),
+price_day AS (
+  SELECT product_id, effective_date, list(price) AS day_prices
+  FROM price_history GROUP BY ALL
+),
+dated_line AS (
+  SELECT invoice_id, product_id, quantity, invoice_date FROM hdr JOIN invoice_lines USING (invoice_id)
+),
 line_price AS (
-  SELECT l.invoice_id, l.product_id, l.quantity, h.invoice_date, p.effective_date, p.price
-  FROM invoice_lines l
-  JOIN hdr h ON h.invoice_id = l.invoice_id
-  JOIN price_history p ON p.product_id = l.product_id
-   AND p.effective_date = (SELECT max(p2.effective_date) FROM price_history p2
-                           WHERE p2.product_id = l.product_id
-                             AND p2.effective_date <= h.invoice_date)
+  SELECT d.*, s.effective_date, unnest(s.day_prices) AS price
+  FROM dated_line d ASOF JOIN price_day s
+    ON d.product_id = s.product_id AND d.invoice_date >= s.effective_date
 ),
 gross AS (
   SELECT invoice_id, sum(quantity * price) AS gross_amount
@@ -74,9 +77,8 @@ SETTLED_INVOICES_SQL = SETTLEMENT_CTES + "SELECT * FROM settled"
 GROSS_PER_INVOICE_SQL = SETTLEMENT_CTES + "SELECT invoice_id, gross_amount FROM gross"
 
 BEST_DISCOUNTS_SQL = SETTLEMENT_CTES + """
-SELECT e.invoice_id, e.gross_amount, e.discount_id
-FROM eligible e
-WHERE e.percent = (SELECT max(e2.percent) FROM eligible e2 WHERE e2.invoice_id = e.invoice_id)
+SELECT invoice_id, gross_amount, discount_id FROM eligible WHERE percent IS NOT NULL
+QUALIFY rank() OVER (PARTITION BY invoice_id ORDER BY percent DESC) = 1
 """
 
 ELIGIBLE_DISCOUNTS_SQL = SETTLEMENT_CTES + (

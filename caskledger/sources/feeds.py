@@ -141,6 +141,20 @@ def read_customer_documents(spark: SparkSession, paths: dict[str, str],
         F.col(CORRUPT).isNull().alias("valid"))
 
 
+def write_customer_records(records: DataFrame, folder: str, per_document: int = 10_000) -> None:
+    """Write records (record_id, feed, record) as delivered, invalid ones too.
+
+    Each feed gets a folder of XML documents, one for every ``per_document``
+    record ids.
+    """
+    for feed, root in CUSTOMER_ROOTS.items():
+        documents = (records.where((F.col("feed") == feed) & F.col("record").isNotNull())
+                     .groupBy(F.floor(F.col("record_id") / per_document).alias("document"))
+                     .agg(F.array_join(F.collect_list("record"), "\n").alias("body"))
+                     .select(F.concat(F.lit(f"<{root}>\n"), "body", F.lit(f"\n</{root}>"))))
+        documents.write.mode("errorifexists").option("maxRecordsPerFile", 1).text(f"{folder.rstrip('/')}/{feed}")
+
+
 def write_customer_documents(records: DataFrame, folder: str) -> dict[str, str]:
     """Write parsed customer records as one XML document set per feed."""
     paths = {}

@@ -31,15 +31,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def file_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the sizes and modification times of ``paths`` (files or folders)."""
+def file_fingerprint(spark: SparkSession, paths: list[str], *settings) -> str:
+    """A digest of the sizes and modification times of all files in ``paths``, and of the
+    ``settings`` on which the result depends."""
     import hashlib
 
-    h = hashlib.sha1()
+    h = hashlib.sha1(repr(settings).encode() if settings else b"")
     for path in sorted(paths):
         fs, p = _fs(spark, path)
-        for st in fs.listStatus(p) if fs.getFileStatus(p).isDirectory() else [fs.getFileStatus(p)]:
-            h.update(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()};".encode())
+        files, found = fs.listFiles(p, True), []  # also those in partition folders
+        while files.hasNext():
+            st = files.next()
+            found.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()};")
+        h.update("".join(sorted(found)).encode())
     return h.hexdigest()[:16]
 
 

@@ -81,7 +81,9 @@ def stream_stock_hourly(spark: SparkSession, base_dir: str, root: str | None = N
     feed = read_stream(spark, base_dir, "stock_feed")
     good = stock_checked(feed, read_raw(spark, base_dir, "beverages")).where(
         F.col("_reason").isNull())
-    hourly = good.groupBy("product_id", F.date_trunc("hour", "stock_time").alias("hour_start")).agg(
+    # Subtracting keeps the wall clock; truncating would go through the session's time zone.
+    past = F.make_dt_interval(mins=F.minute("stock_time"), secs=F.second("stock_time"))
+    hourly = good.groupBy("product_id", (F.col("stock_time") - past).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"), F.sum("quantity").cast("bigint").alias("quantity_sum"))
     log = UpdateLog(spark, f"{root}/hourly", ["product_id", "hour_start"])
     _run(hourly.writeStream.outputMode("update").foreachBatch(log.write_batch),

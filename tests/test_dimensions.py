@@ -121,3 +121,11 @@ def test_calendar_flags(spark):
     assert ny.day_of_week == 2 and ny.day_name == "Tuesday" and ny.month_name == "January"
     assert rows[datetime.date(2008, 1, 2)].is_business_day
     assert rows[datetime.date(2008, 3, 1)].semester == 1 and rows[datetime.date(2008, 3, 1)].quarter == 1
+
+
+def test_region_rows_are_loaded_or_rejected(spark):
+    # Made-up ZIP codes: many leading zeros, letters, none, and one beyond any number.
+    codes = ["0000000777", "x7", " ", None, "9" * 25]
+    feed = spark.createDataFrame([(c, "r", "s", "t") for c in codes], "zip_code string, region string, state string, city string")
+    assert [r.zip_code for r in dims.region_dimension(feed).collect()] == [777]
+    assert dims.region_rejects(feed).where("reason IS NOT NULL").count() == 4

@@ -145,3 +145,11 @@ def test_rule_overlaps_large_path_matches_broadcast(spark, folder):
     small = sorted(tuple(r) for r in overlapping_rule_pairs(rules).collect())
     large = sorted(tuple(r) for r in overlapping_rule_pairs(rules, broadcast_rows=0).collect())
     assert small == large and small
+
+
+def test_update_from_repeated_key_fails(spark):
+    from caskledger.operators.checks import ConstraintViolation
+
+    target = spark.createDataFrame([(1, 5)], "id int, amount int")
+    with pytest.raises(ConstraintViolation):
+        update_from(target, target.union(target), ["id"], {"amount": "amount"})

@@ -10,7 +10,7 @@ from conftest import data_dir
 from frames import diff_frames
 
 from caskledger import streaming
-from caskledger.plans import warehouse
+from caskledger.plans import dimensions, warehouse
 from caskledger.plans.settlement import Settlement
 from caskledger.sources.sinks import TableSet
 
@@ -120,7 +120,8 @@ def test_resume_ignores_a_half_written_table(spark, small):
     with pytest.raises(warehouse.BuildInterrupted):
         warehouse.build(spark, small, root, stop_after=2)
     run_id = warehouse.file_fingerprint(
-        spark, [warehouse.table_path(small, n) for n in warehouse.RAW_SCHEMAS])
+        spark, [warehouse.table_path(small, n) for n in warehouse.RAW_SCHEMAS],
+        dimensions.CALENDAR_START, dimensions.CALENDAR_END)
     ts = TableSet(spark, root)
     # A write cut short: rows on disk for the next table but no success marker.
     spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
@@ -133,3 +134,19 @@ def test_resume_ignores_a_half_written_table(spark, small):
     got = {r.table_name: r.row_count for r in counts.collect()}
     assert got["dim_employee"] == warehouse.dims.load_employees(spark, small).count()
     assert ts.current() == run_id
+
+
+def test_replay_publishes_a_merged_but_unpublished_batch(spark, tmp_path, monkeypatch):
+    from caskledger.sources.sinks import TableSet
+    from caskledger.sources.tables import read_raw
+
+    base = data_dir("sf0.001")
+    job = warehouse.IncrementalSettlement(spark, str(tmp_path / "live"), read_raw(spark, base, "price_history"),
+                                          read_raw(spark, base, "discount_rules"))
+    batch = read_raw(spark, base, "invoices"), read_raw(spark, base, "invoice_lines")
+    with monkeypatch.context() as stop:
+        stop.setattr(TableSet, "switch", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            job.apply(0, *batch)
+    assert job.apply(0, *batch) is False
+    assert job.settled().count() == Settlement.from_tables(spark, base).settled.count()
