@@ -21,9 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each node of ``links`` (a, b) can reach, as (node, component).
 
     Alternating star contraction: every node hooks its larger, then its smaller neighbours onto
-    the smallest one it knows, until the links no longer change. No step gathers a node's
-    neighbours, so a node may have any number of them. Links to nowhere are ignored, and a node
-    that only links to itself is no part of the result.
+    the smallest one it knows, until only stars are left. No step gathers a node's neighbours, so
+    a node may have any number of them. Links to nowhere are ignored, and a node that only links
+    to itself is no part of the result.
     """
     def hook(links: DataFrame, larger: bool) -> DataFrame:
         both = links.union(links.select("b", "a")) if larger else links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -34,13 +34,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             moved = moved.union(least.select("a", F.col("least").alias("b")))
         return moved.where("a != b").distinct()
 
-    links, before = links.where("a != b").select("a", "b"), None
-    while True:
+    def only_stars(links: DataFrame) -> bool:
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            links.select("b", F.lit(0), F.lit(1)))
+        return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 0 AND up + down > 1").isEmpty()
+
+    links = stored(hook(hook(links.where("a != b").select("a", "b"), True), False), "links")
+    while not only_stars(links):
         links = stored(hook(hook(links, True), False), "links")
-        now = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if now == before:
-            break
-        before = now
     return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))
 
@@ -61,18 +62,25 @@ def link_groups(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     a bucket, as (a, b).
 
     A bucket is cut into blocks of about BLOCK members, and each row compares two blocks, so that
-    no bucket is too large for a task and only links between groups become rows.
+    no bucket is too large for a task and only links between groups become rows. Two sets differ in
+    at least as many items as their 128 marks do, which spares most pairs a comparison of the sets.
     """
+    def marks(half: int) -> Column:
+        """64 bits, each telling whether an odd number of the items in this half falls on it."""
+        return F.expr(f"aggregate(items, 0L, (bits, item) -> if((item & 64) = {half}, bits ^ shiftleft(1L, int(item & 63)), bits))")
+
+    marked = sets.select("node", F.struct("items", marks(0).alias("one"), marks(64).alias("two")).alias("set"))
     blocks = apart.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = (apart.join(blocks, "bucket").withColumn("own", F.pmod(F.hash("node"), "blocks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("bucket", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "node", "at"))
-    held = (dealt.join(sets, "node").groupBy("bucket", "first", "second")
-            .agg(F.collect_list(F.struct("at", "items")).alias("held")))
+    held = (dealt.join(marked, "node").groupBy("bucket", "first", "second")
+            .agg(F.collect_list(F.struct("at", "set.*")).alias("held")))
 
     def similar(x: Column, y: Column) -> Column:
         n, m = F.size(x["items"]), F.size(y["items"])
-        alike = 100 * F.least(n, m) >= percent * F.greatest(n, m)
+        apart = F.bit_count(x["one"].bitwiseXOR(y["one"])) + F.bit_count(x["two"].bitwiseXOR(y["two"]))
+        alike = (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * apart <= (100 - percent) * (n + m))
         # The union is both sizes less what is shared.
         return (x["at"] < y["at"]) & alike & ((100 + percent) * F.size(F.array_intersect(x["items"], y["items"])) >= percent * (n + m))
 
