@@ -110,6 +110,8 @@ def _employee_checked(feed: DataFrame) -> DataFrame:
         cond = F.length(t[c]) > n
         too_long = cond if too_long is None else too_long | cond
     reason = _first_failure(
+        # The feed does not quote fields, so a separator in the last one starts a surplus field.
+        (F.contains("gender", F.lit(";")), "too many fields"),
         (missing, "missing required field"),
         (emp_id.isNull(), "employee_id is not an integer"),
         (hire.isNull(), "employment_date is not a day/month/year date"),

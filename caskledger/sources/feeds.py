@@ -16,6 +16,7 @@ never inferred); the loads type and trim them.  An empty field reads as null;
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,13 +76,26 @@ def _options(spark: SparkSession, fmt: FeedFormat) -> dict[str, str]:
 
 def read_delimited(spark: SparkSession, path: str, feed: str,
                    fmt: FeedFormat | None = None) -> DataFrame:
-    """Read a delimited feed with an all-text schema, then give columns their feed types."""
+    """Read a delimited feed with an all-text schema, then give columns their feed types.
+
+    In feeds without quotes the last field runs to the end of the line, so what follows a
+    surplus separator stays in it and is judged by the load instead of being lost.
+    """
     fmt = fmt or FEED_FORMATS[feed]
     cols = RAW_SCHEMAS[feed]
+    last = cols[-1][0]
     text_schema = ", ".join(f"`{c}` string" for c, _ in cols)
-    raw = spark.read.options(**_options(spark, fmt)).schema(text_schema).csv(path)
+    reader = spark.read.options(**_options(spark, fmt))
+    if fmt.quote:
+        raw = reader.schema(text_schema).csv(path)
+    else:
+        # The reader counts fields only where it parses all of them.
+        raw = (reader.options(columnNameOfCorruptRecord=CORRUPT, columnPruning="false")
+               .schema(f"{text_schema}, `{CORRUPT}` string").csv(path))
+        fields = F.split(CORRUPT, re.escape(fmt.sep))
+        rest = F.array_join(F.slice(fields, len(cols), F.size(fields)), fmt.sep)
+        raw = raw.withColumn(last, F.when(F.size(fields) > len(cols), rest).otherwise(F.col(last)))
     if fmt.line_sep == "\r\n":
-        last = cols[-1][0]
         raw = raw.withColumn(last, F.regexp_replace(last, "\r$", ""))
     return raw.select(*[(F.col(c) if t == "string" else F.col(c).try_cast(t)).alias(c)
                         for c, t in cols])

@@ -40,6 +40,21 @@ def test_employee_feed_is_windows_1252(spark):
     assert rows[0].gender == "Female"
 
 
+def test_surplus_fields_are_rejected_not_cut(spark):
+    path = tempfile.mkdtemp(prefix="emp-") + "/employees.csv"
+    # Invented rows; the second has two fields too many.
+    with open(path, "wb") as f:
+        f.write(b"EMPLOYEE_ID;FULL_NAME;CATEGORY;EMPLOYMENT_DATE;BIRTH_DATE;EDUCATION_LEVEL;GENDER\r\n"
+                b"1;Ana;Seller;3/4/2011;1/1/1980;University;Female\r\n"
+                b"2;Eva;Seller;3/4/2011;1/1/1980;University;Female;moved;in May\r\n"
+                b"3;Leo;Seller;3/4/2011;1/1/1980;University\r\n")
+    feed = read_delimited(spark, path, "employee_feed")
+    assert [r.gender for r in feed.select("gender").collect()] == ["Female", "Female;moved;in May", None]
+    loaded, rejected = dims.employee_load(feed)
+    assert 2 not in {r.employee_id for r in loaded.collect()}
+    assert ("2", "too many fields") in {(r.employee_id, r.reason) for r in rejected.collect()}
+
+
 def test_customer_documents_round_trip(spark):
     base = data_dir("sf0.1")
     parsed = dims.validate_customer_records(spark, read_raw(spark, base, "customer_xml"))
