@@ -1,9 +1,12 @@
 """Score documents by how much more a target model expects their words than a background model.
 
-Both models are bigram models over one hashed vocabulary, counted over the whole corpus with the
-same smoothing. The difference of their losses per word is low for documents like the target and
-high for others, whatever their length. Documents are dealt into two folds, and each is scored by
-the models of the other fold, so that none is expected because it was counted itself.
+Both models are bigram models over the words of the whole corpus, counted exactly and smoothed
+alike. The difference of their losses per word is low for documents like the target and high for
+others, whatever their length. Documents are dealt into two folds, and each is scored by the models
+of the other fold, so that none is expected because it was counted itself.
+
+Words and pairs go by 64-bit hashes. Their counts are tables that grow with the corpus and are
+joined to the pairs of each text, so no process holds a model.
 """
 
 from __future__ import annotations
@@ -13,63 +16,91 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caskledger.llm.storage import small, stored
 from caskledger.llm.words import hash_words, mix, split_words, text_blocks
 
-#: Slots for single words and for pairs. The models' size follows from these, not from the corpus;
-#: words and pairs that share a slot share their counts, in both models alike.
-WORD_SLOTS = 1 << 18
-PAIR_SLOTS = 1 << 21
 #: Counts that the shorter context adds to each estimate.
 WORD_PRIOR, PAIR_PRIOR = 0.5, 5.0
+#: Counts in target documents and in all, for each fold.
+COUNTS = ("target0", "target1", "all0", "all1")
+#: Stands before the first word of a text.
+START = 0
+#: Rows handed to Spark at a time.
+BATCH_ROWS = 100_000
 
 
-def word_slots(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's slot, the slot of the pair that it ends, and where each text's words start."""
+def word_pairs(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word the one before it, itself, the hash of both and the number of its text."""
     codes, starts, words = split_words(pc.ascii_lower(text))
-    hashed = hash_words(words)[codes] if len(codes) else np.zeros(0, np.uint64)
-    pairs = np.zeros(len(hashed), np.uint64)
-    pairs[1:] = mix(mix(hashed[:-1]) + hashed[1:])
-    return ((hashed % np.uint64(WORD_SLOTS)).astype(np.int64),
-            WORD_SLOTS + (pairs % np.uint64(PAIR_SLOTS)).astype(np.int64), starts)
+    word = hash_words(words)[codes] if len(codes) else np.zeros(0, np.uint64)
+    before = np.concatenate([np.full(1, START, np.uint64), word[:-1]])[:len(word)]
+    sizes = np.diff(starts)
+    before[starts[:-1][sizes > 0]] = START
+    return before, word, mix(mix(before) + word), np.repeat(np.arange(len(text)), sizes)
+
 
+def in_batches(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    whole = pa.RecordBatch.from_pydict({name: pa.array(c.astype(np.int64, copy=False)) for name, c in columns.items()})
+    for at in range(0, whole.num_rows, BATCH_ROWS):
+        yield whole.slice(at, BATCH_ROWS)
 
-def count_slots(docs: DataFrame) -> DataFrame:
-    """Counts of each slot and fold in target documents and in all, over the whole corpus."""
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """How often each pair of words occurs in ``docs`` (text, fold, target)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((2, 2, WORD_SLOTS + PAIR_SLOTS), np.int32)  # fold, target or all, slot
         for block in text_blocks(batches):
-            words, pairs, starts = word_slots(block.column("text"))
-            own = np.repeat(np.arange(block.num_rows), np.diff(starts))
-            follows = np.ones(len(words), bool)
-            follows[starts[:-1][np.diff(starts) > 0]] = False
+            before, word, pair, own = word_pairs(block.column("text"))
+            _, first, which = np.unique(pair, return_index=True, return_inverse=True)
             fold = block.column("fold").to_numpy()[own]
             target = block.column("target").to_numpy(zero_copy_only=False)[own]
-            for f in (0, 1):
-                for kind, rows in enumerate((target & (fold == f), fold == f)):
-                    np.add.at(held[f, kind], words[rows], 1)
-                    np.add.at(held[f, kind], pairs[rows & follows], 1)
-        for f in (0, 1):
-            slots = np.flatnonzero(held[f, 1])
-            for some in np.array_split(slots, len(slots) // 100_000 + 1):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(some.astype(np.int32)), pa.array(np.full(len(some), f, np.int32)),
-                     pa.array(held[f, 0, some].astype(np.int64)), pa.array(held[f, 1, some].astype(np.int64))],
-                    names=["slot", "fold", "target", "background"])
-
-    return (docs.mapInArrow(count, "slot int, fold int, target long, background long")
-            .groupBy("slot", "fold").agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
-
-
-def losses(counts: np.ndarray, scale: float, words: np.ndarray, pairs: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Each word's negative log probability. ``before``: the slot of the word before it, or -1."""
-    total = counts[:WORD_SLOTS].sum() * scale
-    alone = (counts[words] * scale + WORD_PRIOR) / (total + WORD_PRIOR * WORD_SLOTS)
-    context = np.where(before < 0, 0, counts[before]) * scale
-    together = np.where(before < 0, 0, np.minimum(counts[pairs], counts[before])) * scale
-    return -np.log((together + PAIR_PRIOR * alone) / (context + PAIR_PRIOR))
+            rows = (target & (fold == 0), target & (fold == 1), fold == 0, fold == 1)
+            yield from in_batches(before=before[first].view(np.int64), word=word[first].view(np.int64), pair=pair[first].view(np.int64),
+                                  **{c: np.bincount(which[r], minlength=len(first)) for c, r in zip(COUNTS, rows, strict=True)})
+
+    columns = ", ".join(f"{c} long" for c in ("before", "word", "pair", *COUNTS))
+    return docs.mapInArrow(count, columns).groupBy("before", "word", "pair").agg(*(F.sum(c).alias(c) for c in COUNTS))
+
+
+def pairs_of_texts(docs: DataFrame) -> DataFrame:
+    """How often each text of ``docs`` (text, text_hash) holds each of its pairs."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            _, _, pair, own = word_pairs(block.column("text"))
+            order = np.lexsort((pair, own))
+            pair, own = pair[order], own[order]
+            new = np.ones(len(pair), bool)
+            new[1:] = (pair[1:] != pair[:-1]) | (own[1:] != own[:-1])
+            at = np.flatnonzero(new)
+            yield from in_batches(text_hash=block.column("text_hash").to_numpy()[own[at]], pair=pair[at].view(np.int64),
+                                  n=np.diff(np.append(at, len(pair))))
+
+    return docs.mapInArrow(find, "text_hash long, pair long, n long")
+
+
+def pair_losses(pairs: DataFrame) -> DataFrame:
+    """The negative log probability of each pair's second word after the first, by the models that
+    score each fold: pair, starts (whether it begins a text), target0, target1, all0, all1."""
+    words = stored(pairs.groupBy("word").agg(*(F.sum(c).alias(c) for c in COUNTS)), "words")
+    total = words.agg(F.count("*").alias("words"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTS)).first()
+    words = small(words)
+
+    def named(name: str) -> DataFrame:
+        return words.select(F.col("word").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in COUNTS))
+
+    def loss(kind: str, fold: int) -> Column:
+        c = f"{kind}{1 - fold}"
+        # Scaled to the target's size, the background is smoothed as much as the target.
+        scale = 1.0 if kind == "target" else max(total[f"target{1 - fold}"], 1) / max(total[c], 1)
+        alone = (F.col(f"word_{c}") * scale + WORD_PRIOR) / (total[c] * scale + WORD_PRIOR * max(total["words"], 1))
+        context = F.coalesce(f"before_{c}", F.lit(0)) * scale
+        together = F.when(F.col("before") == START, 0).otherwise(F.col(c)) * scale
+        return -F.log((together + PAIR_PRIOR * alone) / (context + PAIR_PRIOR))
+
+    return pairs.join(named("word"), "word").join(named("before"), "before", "left").select(
+        "pair", (F.col("before") == START).alias("starts"), *(loss(k, f).alias(f"{k}{f}") for k in ("target", "all") for f in (0, 1)))
 
 
 def score_by_models(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -82,34 +113,21 @@ def score_by_models(docs: DataFrame, target: DataFrame) -> DataFrame:
     the target model knows nothing and expects all words alike.
     """
     wanted = target.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("target", F.lit(True))
-    marked = docs.select("doc_id", "text", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("fold"))
-    counted = count_slots(marked.join(wanted, "doc_id", "left").select("text", "fold", F.coalesce("target", F.lit(False)).alias("target")))
-    table = counted.toArrow()  # a row for each slot and fold at most
-    counts = np.zeros((2, 2, WORD_SLOTS + PAIR_SLOTS), np.float32)
-    for kind, name in enumerate(("target", "background")):
-        counts[table["fold"].to_numpy(), kind, table["slot"].to_numpy()] = table[name].to_numpy()
-    models = docs.sparkSession.sparkContext.broadcast(counts)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = models.value
-        sizes = counts[:, :, :WORD_SLOTS].sum(axis=2, dtype=float)
-        for block in text_blocks(batches):
-            words, pairs, starts = word_slots(block.column("text"))
-            n = np.diff(starts)
-            before = np.concatenate([[-1], words[:-1]])[:len(words)]
-            before[starts[:-1][n > 0]] = -1
-            other = 1 - np.repeat(block.column("fold").to_numpy(), n)
-            sums = []
-            for kind in (0, 1):
-                # Scaled to the target's size, the background is smoothed as much as the target.
-                loss = np.zeros(len(words))
-                for f in (0, 1):
-                    rows = other == f
-                    scale = 1.0 if kind == 0 else max(sizes[f, 0], 1.0) / max(sizes[f, 1], 1.0)
-                    loss[rows] = losses(counts[f, kind], scale, words[rows], pairs[rows], before[rows])
-                sums.append(np.diff(np.concatenate([[0], np.cumsum(loss)])[starts]) / np.maximum(n, 1))
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), *map(pa.array, (n, sums[0], sums[1], sums[0] - sums[1]))],
-                names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    return marked.mapInArrow(score, "doc_id long, n_words long, target_loss double, background_loss double, score double")
+    marked = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    fold = F.pmod("text_hash", F.lit(2))
+    counted = count_pairs(marked.join(wanted, "doc_id", "left").select(
+        "text", fold.cast("int").alias("fold"), F.coalesce("target", F.lit(False)).alias("target")))
+    losses = pair_losses(stored(counted, "pairs"))
+
+    def summed(kind: str) -> Column:
+        return F.sum(F.col("n") * F.when(fold == 0, F.col(f"{kind}0")).otherwise(F.col(f"{kind}1")))
+
+    # Equal texts are summed together, which leaves the losses per word as they are. Each has one
+    # first word.
+    n = F.sum("n")
+    scored = pairs_of_texts(marked.select("text", "text_hash")).join(losses, "pair").groupBy("text_hash").agg(
+        (n / F.sum(F.when(F.col("starts"), F.col("n")))).cast("long").alias("n_words"),
+        (summed("target") / n).alias("target_loss"), (summed("all") / n).alias("background_loss"))
+    return (marked.select("doc_id", "text_hash").join(scored, "text_hash", "left")
+            .select("doc_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_words", "target_loss", "background_loss")))
+            .withColumn("score", F.col("target_loss") - F.col("background_loss")))
