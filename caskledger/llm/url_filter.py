@@ -19,16 +19,33 @@ SITE_RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
-#: Patterns over the lower-cased host and path that mark advertising and tracking. Their literal
-#: tokens are spelt out before them.
+#: Words that mark a host as one of a kind that is not wanted, where they stand between other
+#: characters than letters and digits.
+HOST_WORDS = {
+    "gambling": "casino casinos onlinecasino poker roulette blackjack baccarat jackpot jackpots slots bet bets betting "
+                "sportsbet sportsbetting sportsbook sportsbooks bookmaker bookmakers bookie bookies gambling gamble wager "
+                "wagering lotto lottery togel bet365 betway bwin pokerstars unibet",
+    "adult": "porn porno pornos pornhub xxx sex sexcam sexcams sexy nude nudes naked hentai milf escort escorts camgirl "
+             "camgirls livecams erotic erotica erotik nsfw xvideos xnxx xhamster redtube youporn chaturbate",
+    "pharmacy": "pills viagra cialis levitra sildenafil tadalafil kamagra xanax valium tramadol oxycontin phentermine "
+                "modafinil steroids onlinepharmacy canadianpharmacy",
+    "spam": "spammer spammers linkfarm linkfarms backlinks replicas getrich getrichquick freemoney clickbait "
+            "paydayloan paydayloans warez keygen keygens",
+    "advertising": "adserver adservers adservice adserving adnetwork adsystem doubleclick googlesyndication "
+                   "googleadservices adnxs adsterra popads popunder popunders propellerads taboola outbrain criteo",
+}
+#: Patterns over the lower-cased host and path that mark unwanted pages. Before each stand tokens
+#: that every address it fits holds whole, between other characters than letters and digits.
 PATTERN_RULES = (
     ("ads track", r"(^|[.-])ads-track\."),
     ("ads", r"^ads?\."),
-    ("adserver", r"(^|\.)adserver\."),
-    ("doubleclick", r"(^|\.)doubleclick\."),
     ("banner ads", r"/banner[-_]ads/"),
     ("popunder", r"/popunder[./-]"),
     ("tracking pixel", r"/tracking/pixel"),
+    # Not schools for adults, nor those who fight spam.
+    ("adult", r"^([^/]*[.-])?adult([.-](?!education|learning|learners|literacy|care|social|school)|/|$)"),
+    ("spam", r"^([^/]*[.-])?(?<!anti-|stop-|no-)spam([.-](?!filter|protection|blocker|report)|/|$)"),
+    *((word, rf"^([^/]*[^a-z0-9/])?{word}([^a-z0-9]|$)") for words in HOST_WORDS.values() for word in words.split()),
 )
 
 
