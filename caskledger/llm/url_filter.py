@@ -38,10 +38,11 @@ HOST_WORDS = {
 #: that every address it fits holds whole, between other characters than letters and digits.
 PATTERN_RULES = (
     ("ads track", r"(^|[.-])ads-track\."),
-    ("ads", r"^ads?\."),
+    ("ad", r"^ad\."),
+    ("ads", r"^ads\."),
     ("banner ads", r"/banner[-_]ads/"),
     ("popunder", r"/popunder[./-]"),
-    ("tracking pixel", r"/tracking/pixel"),
+    ("tracking", r"/tracking/pixel"),
     # Not schools for adults, nor those who fight spam.
     ("adult", r"^([^/]*[.-])?adult([.-](?!education|learning|learners|literacy|care|social|school)|/|$)"),
     ("spam", r"^([^/]*[.-])?(?<!anti-|stop-|no-)spam([.-](?!filter|protection|blocker|report)|/|$)"),
