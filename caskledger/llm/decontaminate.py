@@ -9,6 +9,8 @@ searches find is confirmed by counting the item's shingles in the document.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,16 +24,25 @@ SIZE_CLASSES = ((16, 10, 1), (64, 16, 3), (None, 24, 6))
 WIDTH = 5
 
 
-def shingles(text: Column) -> Column:
+def split(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[ \t-\r]+"), "")
+
+
+def shingles(text: Column, shorter: Sequence[int] = ()) -> Column:
     """Distinct hashes of five words in a row, without regard to case; a shorter text is one
-    shingle, and one without words has none."""
+    shingle, and one without words has none. ``shorter`` names lengths under five whose rows of
+    words are added, hashed as texts of that length are."""
+    def short(words: Column, n: int) -> Column:
+        rows = F.transform(F.sequence(F.lit(0), F.size(words) - n), lambda i: F.xxhash64(F.concat_ws(" ", *(words[i + k] for k in range(n)))))
+        return F.when(F.size(words) >= n, rows).otherwise(F.array().cast("array<long>"))
+
     def rolled(words: Column) -> Column:
         whole = F.array(F.xxhash64(F.concat_ws(" ", words)))
         windows = F.transform(F.sequence(F.lit(0), F.size(words) - WIDTH), lambda i: F.xxhash64(*(words[i + k] for k in range(WIDTH))))
-        return F.when(F.size(words) >= WIDTH, windows).when(F.size(words) > 0, whole).otherwise(F.array().cast("array<long>"))
+        usual = F.when(F.size(words) >= WIDTH, windows).when(F.size(words) > 0, whole).otherwise(F.array().cast("array<long>"))
+        return F.concat(usual, *(short(words, n) for n in shorter)) if shorter else usual
 
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[ \t-\r]+"), "")
-    return F.array_distinct(let(words, rolled))
+    return F.array_distinct(let(split(text), rolled))
 
 
 def minima(hashes: Column, count: int) -> Column:
@@ -47,8 +58,11 @@ def find_contained(docs: DataFrame, items: DataFrame, percent: int = 75) -> Data
 
     Returns doc_id, text_hash, item_id, n_shared and n_item, a row for each pair. Null and empty texts contain
     nothing and are contained nowhere; rows with the same id, or none, are judged each by its
-    text, and equal result rows are given once. Other columns are ignored.
+    text, and equal result rows are given once. An item of fewer than five words is contained where
+    its words follow one another. Other columns are ignored.
     """
+    lengths = items.select(F.size(split(F.col("text"))).alias("n")).where(F.col("n").between(1, WIDTH - 1)).distinct()
+    shorter = sorted(r.n for r in lengths.collect())
     listed = stored(items.select("item_id", shingles(F.col("text")).alias("hashes")).where("size(hashes) > 0").distinct(), "items")
     size = F.size("hashes")
     chosen, needed = None, None
@@ -62,7 +76,7 @@ def find_contained(docs: DataFrame, items: DataFrame, percent: int = 75) -> Data
 
     key = ["doc_id", "text_hash"]
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    held = lambda some: some.select(*key, F.explode(shingles(F.col("text"))).alias("hash"))
+    held = lambda some: some.select(*key, F.explode(shingles(F.col("text"), shorter)).alias("hash"))
     found = stored(held(texts).join(small(stored(searched, "minima")), "hash")
                    .groupBy(*key, "item_id", "item", "needed").agg(F.sum("worth").alias("worth"))
                    .where("worth >= needed").select(*key, "item_id", "item"), "found")
