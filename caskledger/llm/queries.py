@@ -7,10 +7,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskledger.llm import (decontaminate, line_dedup, lm_scoring, near_dedup, packing, quality,
-                            token_files, toxicity, url_filter)
-from caskledger.llm.storage import read_table
+from caskledger.llm import (decontaminate, infilling, line_dedup, lm_scoring, mixing, near_dedup, packing,
+                            quality, resampling, token_files, toxicity, url_filter)
+from caskledger.llm.storage import read_table, stored
 from caskledger.llm.tokens import tokenizer_json
+from caskledger.operators.identity import assign_dense_ids
 from caskledger.session import scratch_path
 
 #: Rows whose id hashes to 0 of so many folds never lend their label to the toxicity scores.
@@ -70,3 +71,24 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality figures and verdicts for all documents."""
     return quality.judge_quality(read_table(spark, base_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much a mix of all sources takes of each document. The sources, in the order of their
+    names, weigh 1, 2, 3, 1, 2, 3 and so on."""
+    measured = stored(mixing.measure(read_table(spark, base_dir, "documents")).drop("text"), "measured")
+    names = assign_dense_ids(measured.select("source").distinct(), [F.col("source").isNull(), "source"], "number")
+    plan = mixing.plan_mix(measured, names.select("source", ((F.col("number") - 1) % 3 + 1).alias("weight")))
+    return mixing.take_mix(measured, plan).select("doc_id", "size", "source_size", "target", "taken", "copies", "part")
+
+
+def infilling_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents rearranged for infilling and restored, as digests."""
+    digests = infilling.digest_infilling(infilling.assemble(read_table(spark, base_dir, "documents")))
+    return digests.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def likest_to_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents drawn by their likeness to the benchmark's texts."""
+    return resampling.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")

@@ -34,11 +34,13 @@ BLOCK = 64
 #: Weight of the general share of toxic examples in each vote.
 DOUBT = 0.2
 
+#: Words whose stems a task remembers; workers are reused, so nothing outlives the task.
+WORDS_KNOWN = 300_000
+
 TERMS = "doc_id long, text_hash long, stems array<int>, times array<int>"
 LETTERS = re.compile(r"\w+")
 
 
-@lru_cache(maxsize=300_000)
 def stems(word: str) -> tuple[str, ...]:
     """The words in a chunk between white space, and their beginnings of 4 to 8 letters, which
     inflected and compound forms share."""
@@ -49,9 +51,10 @@ def stem_counts(examples: DataFrame) -> DataFrame:
     """In how many toxic and clean examples each stem occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter(), Counter()
+        known = lru_cache(WORDS_KNOWN)(stems)
         for block in text_blocks(batches):
             codes, starts, words = split_words(pc.utf8_lower(block.column("text")))
-            held = [stems(w) for w in words.to_pylist()]
+            held = [known(w) for w in words.to_pylist()]
             for i, toxic in enumerate(block.column("toxic").to_pylist()):
                 seen[toxic].update({s for c in np.unique(codes[starts[i]:starts[i + 1]]) for s in held[c]})
         names = [*(seen[0].keys() | seen[1].keys())]
@@ -78,9 +81,10 @@ def describe(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     numbers = {s: i for i, s in enumerate(vocabulary)}
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = lru_cache(WORDS_KNOWN)(lambda word: [numbers[s] for s in stems(word) if s in numbers])
         for block in text_blocks(batches):
             codes, starts, words = split_words(pc.utf8_lower(block.column("text")))
-            held = [[numbers[s] for s in stems(w) if s in numbers] for w in words.to_pylist()]
+            held = [known(w) for w in words.to_pylist()]
             at = np.flatnonzero(np.fromiter(map(bool, held), bool, len(held))[codes]) if len(held) else np.zeros(0, int)
             cuts = np.searchsorted(at, starts)
             found = [Counter(s for c in codes[at[a:b]] for s in held[c]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
