@@ -22,7 +22,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: The places between a word and the white space after it.
 WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 #: Documents are lined up by hashes of LEVELS times DIGITS bits.
-LEVELS, DIGITS = 4, 15
+LEVELS, DIGITS = 5, 12
 
 
 def measure(docs: DataFrame, seed: int = 0) -> DataFrame:
