@@ -3,11 +3,16 @@
 Every load trims padding, types fields with explicit patterns, and sends the
 rows it cannot accept to a reject output with the first rule they broke,
 instead of failing the whole load (keys that must be unique still fail it).
+
+``load_*`` and ``build_calendar`` replace their table in the warehouse: they write it and its
+rejected rows, check the written key, publish both together and return the new table.  All other
+tables stay as they were, and a repeated load of the same feed changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +24,9 @@ from caskledger.functions.text import blank_to_null, digits_to_long, trim_text
 from caskledger.operators.broadcast import broadcast_if_small
 from caskledger.operators.checks import require_primary_key
 from caskledger.operators.identity import assign_dense_ids
-from caskledger.sources.tables import RAW_SCHEMAS, read_raw
+from caskledger.session import scratch_path
+from caskledger.sources.sinks import TableSet, file_fingerprint
+from caskledger.sources.tables import RAW_SCHEMAS, read_raw, table_path
 from caskledger.sources.xml_records import parse_records, record_is_valid
 
 
@@ -29,6 +36,28 @@ def lookup_join(facts: DataFrame, dim: DataFrame, on, how: str = "left") -> Data
     return facts.join(small if small is not None else dim, on, how)
 
 
+def replace_tables(spark: SparkSession, base_dir: str, root: str | None, feeds: list[str],
+                   tables: dict[str, Callable[[], DataFrame]], key: str | None = None,
+                   settings: tuple = ()) -> dict[str, DataFrame]:
+    """Write ``tables``, check the ``key`` of the first and publish them together in the warehouse
+    under ``root`` (by default the one that ``build_warehouse`` builds).  Returns the new tables.
+
+    ``feeds`` and ``settings`` are what the tables are made of; while they stay the same, a repeated
+    load writes nothing.
+    """
+    ts = TableSet(spark, root or scratch_path(spark, "warehouse"))
+    first = next(iter(tables))
+    run_id = f"{first}-{file_fingerprint(spark, [table_path(base_dir, f) for f in feeds], *settings)}"
+    for name, make in tables.items():
+        if not ts.is_complete(run_id, name):
+            ts.write(run_id, name, make())
+    if ts.live().get(first) != run_id:
+        if key:
+            require_primary_key(ts.read(run_id, first), [key], first)
+        ts.publish(run_id, tables)
+    return {name: ts.read(run_id, name) for name in tables}
+
+
 def _first_failure(*checks) -> F.Column:
     """The reason of the first failed check; each check is (failed, reason)."""
     expr = None
@@ -63,8 +92,12 @@ def region_rejects(zip_areas: DataFrame) -> DataFrame:
         .otherwise("ZIP code is not a number in range"))
 
 
-def load_regions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return region_dimension(read_raw(spark, base_dir, "zip_areas"))
+def load_regions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the region dimension and its rejected rows."""
+    feed = read_raw(spark, base_dir, "zip_areas")
+    return replace_tables(spark, base_dir, root, ["zip_areas"], {
+        "dim_region": lambda: region_dimension(feed, check_key=False),
+        "rejected_regions": lambda: region_rejects(feed)}, "zip_code")["dim_region"]
 
 
 # ----------------------------------------------------------------- products
@@ -86,8 +119,11 @@ def catalogue_ids(beverages: DataFrame) -> DataFrame:
             .where(F.col("product_id").isNotNull()).distinct())
 
 
-def load_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return product_dimension(read_raw(spark, base_dir, "beverages"))
+def load_products(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the product dimension."""
+    feed = read_raw(spark, base_dir, "beverages")
+    return replace_tables(spark, base_dir, root, ["beverages"], {
+        "dim_product": lambda: product_dimension(feed, check_key=False)}, "product_id")["dim_product"]
 
 
 # ---------------------------------------------------------------- employees
@@ -155,17 +191,25 @@ def employee_load(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dim, rejects
 
 
-def load_employees(spark: SparkSession, base_dir: str) -> DataFrame:
-    return employee_load(read_raw(spark, base_dir, "employee_feed"))[0]
+def _replace_employees(spark: SparkSession, base_dir: str, root: str | None) -> dict[str, DataFrame]:
+    loaded, rejected = employee_load(read_raw(spark, base_dir, "employee_feed"))
+    return replace_tables(spark, base_dir, root, ["employee_feed"], {
+        "dim_employee": lambda: loaded, "rejected_employees": lambda: rejected}, "employee_id")
+
 
+def load_employees(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the employee dimension and its rejected rows."""
+    return _replace_employees(spark, base_dir, root)["dim_employee"]
 
-def reject_employee_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return employee_load(read_raw(spark, base_dir, "employee_feed"))[1]
+
+def reject_employee_rows(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The rejected rows that the employee load wrote."""
+    return _replace_employees(spark, base_dir, root)["rejected_employees"]
 
 
 def employee_dates_mdy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loaded employees' dates as unpadded month-day-year text."""
-    dim = load_employees(spark, base_dir)
+    dim = employee_load(read_raw(spark, base_dir, "employee_feed"))[0]
     return dim.select("employee_id", format_mdy("hire_date").alias("hire_mdy"),
                       format_mdy("birth_date").alias("birth_mdy"))
 
@@ -275,12 +319,20 @@ def _customer_inputs(spark: SparkSession, base_dir: str):
             region_dimension(read_raw(spark, base_dir, "zip_areas"), check_key=False))
 
 
-def load_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return customer_load(spark, *_customer_inputs(spark, base_dir))[0]
+def _replace_customers(spark: SparkSession, base_dir: str, root: str | None) -> dict[str, DataFrame]:
+    loaded, rejected = customer_load(spark, *_customer_inputs(spark, base_dir))
+    return replace_tables(spark, base_dir, root, ["customer_xml", "zip_areas"], {
+        "dim_customer": lambda: loaded, "rejected_customers": lambda: rejected}, "customer_id")
+
+
+def load_customers(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the customer dimension and its rejected records."""
+    return _replace_customers(spark, base_dir, root)["dim_customer"]
 
 
-def reject_customer_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return customer_load(spark, *_customer_inputs(spark, base_dir))[1]
+def reject_customer_records(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The rejected records that the customer load wrote."""
+    return _replace_customers(spark, base_dir, root)["rejected_customers"]
 
 
 # -------------------------------------------------------------------- stock
@@ -299,17 +351,20 @@ def stock_checked(feed: DataFrame, beverages: DataFrame) -> DataFrame:
     return rows.withColumn("_reason", reason)
 
 
-def stock_load(feed: DataFrame, beverages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(stock table with dense stock ids, rejected feed rows with reason)."""
-    checked = stock_checked(feed, beverages)
+def stock_table(checked: DataFrame) -> DataFrame:
+    """The accepted rows of ``stock_checked`` with dense stock ids."""
     good = checked.where(F.col("_reason").isNull()).select(
         "product_id", "stock_text", "stock_time", "quantity")
     table = assign_dense_ids(good, ["stock_time", "product_id", "quantity", "stock_text"],
                              "stock_id")
-    rejects = checked.where(F.col("_reason").isNotNull()).select(
+    return table.select("stock_id", "product_id", "stock_text", "stock_time", "quantity")
+
+
+def stock_rejects(checked: DataFrame) -> DataFrame:
+    """The other rows of ``stock_checked``, as delivered, with the reason."""
+    return checked.where(F.col("_reason").isNotNull()).select(
         "product_code", F.col("stock_text").alias("stock_time"), "quantity",
         F.col("_reason").alias("reason"))
-    return table.select("stock_id", "product_id", "stock_text", "stock_time", "quantity"), rejects
 
 
 def accepted_stock_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -320,9 +375,11 @@ def accepted_stock_rows(spark: SparkSession, base_dir: str) -> DataFrame:
         "product_id", "stock_text", "stock_time", "quantity")
 
 
-def load_stock(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stock_load(read_raw(spark, base_dir, "stock_feed"),
-                      read_raw(spark, base_dir, "beverages"))[0]
+def load_stock(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the stock table and its rejected rows."""
+    checked = stock_checked(read_raw(spark, base_dir, "stock_feed"), read_raw(spark, base_dir, "beverages"))
+    return replace_tables(spark, base_dir, root, ["stock_feed", "beverages"], {
+        "stock": lambda: stock_table(checked), "rejected_stock": lambda: stock_rejects(checked)})["stock"]
 
 
 def parse_stock_times(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -383,8 +440,12 @@ def calendar(spark: SparkSession, holidays: DataFrame, start: datetime.date = CA
     return out
 
 
-def build_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
-    return calendar(spark, read_raw(spark, base_dir, "holiday_list"))
+def build_calendar(spark: SparkSession, base_dir: str, root: str | None = None,
+                   start: datetime.date = CALENDAR_START, end: datetime.date = CALENDAR_END) -> DataFrame:
+    """Replace the date dimension."""
+    holidays = read_raw(spark, base_dir, "holiday_list")
+    return replace_tables(spark, base_dir, root, ["holiday_list"], {
+        "dim_date": lambda: calendar(spark, holidays, start, end, check_key=False)}, "date", (start, end))["dim_date"]
 
 
 def business_days_by_month(spark: SparkSession, base_dir: str) -> DataFrame:

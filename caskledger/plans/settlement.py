@@ -289,8 +289,7 @@ def write_settlement(spark: SparkSession, base_dir: str, root: str | None = None
     kept = ts.read(run_id, "invoices").select("invoice_id")
     lines = st.lines.join(kept, "invoice_id", "left_semi")
     ts.write(run_id, "invoice_lines", assign_dense_ids(lines, LINE_COLUMNS, "line_id"))
-    if ts.current() != run_id:
-        ts.switch(run_id)
+    ts.publish(run_id, ["invoices", "invoice_lines"])
     return ts, run_id
 
 

@@ -1,22 +1,28 @@
-"""Writers: versioned Parquet table sets with an atomic switch, and JDBC append.
+"""Writers: versioned Parquet tables with a manifest of what is live, and JDBC append.
 
 A table set lives under one root folder::
 
     root/versions/<run_id>/<table>/attempt-<id>/     (+ _SUCCESS when complete)
-    root/published/<sequence>-<run_id>               (one file per switch)
-
-A run writes every table of its version, and only when all are complete
-does it publish it: it writes a marker file under a temporary name and
-renames it into ``published``, a single atomic step.  The live version is
-the one named by the newest marker, so readers never see a half-written
-version and nothing is ever deleted.  A rerun with the same run id skips
-the tables whose ``_SUCCESS`` marker shows they were written completely.
+    root/manifests/<number>                          (one file per publication)
+
+A manifest names the live version of every table.  A run writes its tables,
+one or all, and only when they are complete does it publish them: it copies
+the newest manifest with its own tables replaced, under a temporary name, and
+renames it to the next free number, a single atomic step.  So readers never
+see a half-written table, tables that change together appear together, and
+a load that replaces one table leaves all others as they were.  If another run
+took the number first, the manifest is made again from that run's.  Nothing
+is ever deleted.  A rerun with the same run id skips the tables whose
+``_SUCCESS`` marker shows they were written completely.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -115,38 +121,58 @@ class TableSet:
         return [r for r in runs if self.is_complete(r, table)]
 
     def read(self, run_id: str, table: str) -> DataFrame:
-        attempt = self._complete_attempt(run_id, table)
-        if attempt is None:
-            raise FileNotFoundError(f"{table} of {run_id} was never written completely")
-        return self.spark.read.parquet(attempt)
+        return self.spark.read.parquet(self.path_of(run_id, table))
+
+    # ---------------------------------------------------------------- manifests
+    def _newest_manifest(self) -> tuple[int, dict]:
+        fs, folder = _fs(self.spark, f"{self.root}/manifests")
+        numbers = [int(st.getPath().getName()) for st in fs.listStatus(folder)
+                   if st.getPath().getName().isdigit()] if fs.exists(folder) else []
+        if not numbers:
+            return 0, {"run": None, "tables": {}}
+        return max(numbers), json.loads(read_text(self.spark, f"{self.root}/manifests/{max(numbers):012d}"))
+
+    def _add_manifest(self, number: int, manifest: dict) -> bool:
+        """Write a manifest under its number; False when that number is taken."""
+        jvm = self.spark._jvm
+        staged = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        write_text(self.spark, staged, json.dumps(manifest))
+        _, source = _fs(self.spark, staged)
+        fs, target = _fs(self.spark, f"{self.root}/manifests/{number:012d}")
+        fs.mkdirs(target.getParent())
+        no_overwrite = self.spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            fs.makeQualified(target).toUri(), self.spark._jsc.hadoopConfiguration())
+        try:
+            files.rename(fs.makeQualified(source), fs.makeQualified(target), no_overwrite)
+        except Py4JJavaError as e:
+            if "FileAlreadyExistsException" in e.java_exception.getClass().getName():
+                return False
+            raise
+        return True
+
+    def live(self) -> dict[str, str]:
+        """The run id of the live version of every published table."""
+        return self._newest_manifest()[1]["tables"]
 
     def current(self) -> str | None:
-        """The run id of the newest published marker, or None."""
-        fs, folder = _fs(self.spark, f"{self.root}/published")
-        if not fs.exists(folder):
-            return None
-        names = sorted(st.getPath().getName() for st in fs.listStatus(folder))
-        names = [n for n in names if not n.startswith(".") and not n.startswith("_")]
-        return names[-1].split("-", 1)[1] if names else None
-
-    def switch(self, run_id: str) -> None:
-        """Publish ``run_id`` as the live version with one rename."""
-        import time
-
-        seq = f"{int(time.time() * 1000):015d}{uuid.uuid4().hex[:6]}"
-        tmp_path = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        write_text(self.spark, tmp_path, run_id)
-        fs, tmp = _fs(self.spark, tmp_path)
-        _, folder = _fs(self.spark, f"{self.root}/published")
-        fs.mkdirs(folder)
-        _, final = _fs(self.spark, f"{self.root}/published/{seq}-{run_id}")
-        if not fs.rename(tmp, final):
-            raise OSError(f"could not publish {run_id} under {self.root}")
+        """The run id of the last publication, or None."""
+        return self._newest_manifest()[1]["run"]
+
+    def publish(self, run_id: str, tables: Iterable[str]) -> None:
+        """Make the versions that ``run_id`` wrote of ``tables`` live, all in one step."""
+        ours = dict.fromkeys(tables, run_id)
+        while True:
+            number, manifest = self._newest_manifest()
+            if manifest["run"] == run_id and manifest["tables"] == manifest["tables"] | ours:
+                return
+            if self._add_manifest(number + 1, {"run": run_id, "tables": manifest["tables"] | ours}):
+                return
 
     def read_current(self, table: str) -> DataFrame:
-        run_id = self.current()
+        run_id = self.live().get(table)
         if run_id is None:
-            raise FileNotFoundError(f"no published version under {self.root}")
+            raise FileNotFoundError(f"{table} was never published under {self.root}")
         return self.read(run_id, table)
 
 

@@ -102,7 +102,8 @@ def test_region_and_product_keys(spark):
 def test_stock_load_on_odd_feed(spark):
     base = data_dir("odd")
     feed = read_raw(spark, base, "stock_feed")
-    table, rejects = dims.stock_load(feed, read_raw(spark, base, "beverages"))
+    checked = dims.stock_checked(feed, read_raw(spark, base, "beverages"))
+    table, rejects = dims.stock_table(checked), dims.stock_rejects(checked)
     n = table.count()
     assert n + rejects.count() == feed.count()
     ids = sorted(r.stock_id for r in table.select("stock_id").collect())

@@ -8,11 +8,14 @@ import tempfile
 import pytest
 from conftest import data_dir
 from frames import diff_frames
+from pyspark.sql import functions as F
 
 from caskledger import streaming
+from caskledger.operators.checks import ConstraintViolation
 from caskledger.plans import dimensions, warehouse
 from caskledger.plans.settlement import Settlement
 from caskledger.sources.sinks import TableSet
+from caskledger.sources.tables import read_raw
 
 
 @pytest.fixture(scope="module")
@@ -136,17 +139,99 @@ def test_resume_ignores_a_half_written_table(spark, small):
     assert ts.current() == run_id
 
 
-def test_replay_publishes_a_merged_but_unpublished_batch(spark, tmp_path, monkeypatch):
-    from caskledger.sources.sinks import TableSet
-    from caskledger.sources.tables import read_raw
-
+def test_batch_stopped_before_its_publication_is_merged_again(spark, tmp_path, monkeypatch):
     base = data_dir("sf0.001")
     job = warehouse.IncrementalSettlement(spark, str(tmp_path / "live"), read_raw(spark, base, "price_history"),
                                           read_raw(spark, base, "discount_rules"))
     batch = read_raw(spark, base, "invoices"), read_raw(spark, base, "invoice_lines")
     with monkeypatch.context() as stop:
-        stop.setattr(TableSet, "switch", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        stop.setattr(TableSet, "publish", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
         with pytest.raises(KeyboardInterrupt):
             job.apply(0, *batch)
+    assert job.ts.current() is None
+    assert job.apply(0, *batch) is True
     assert job.apply(0, *batch) is False
     assert job.settled().count() == Settlement.from_tables(spark, base).settled.count()
+
+
+def files(folder):
+    return {str(f): f.stat().st_mtime_ns for f in folder.rglob("*.parquet")}
+
+
+def test_late_batch_rewrites_only_its_blocks(spark, tmp_path):
+    base = data_dir("sf0.001")
+    heads, lines = read_raw(spark, base, "invoices"), read_raw(spark, base, "invoice_lines")
+    job = warehouse.IncrementalSettlement(spark, str(tmp_path / "live"), read_raw(spark, base, "price_history"),
+                                          read_raw(spark, base, "discount_rules"), width=500)
+    number = F.col("invoice_id") - heads.agg(F.min("invoice_id")).first()[0] // 500 * 500
+    late = number.between(700, 720) | number.between(1600, 1610)
+    job.apply(0, heads.where(~late), lines.where(~late))
+    before, old = files(tmp_path), job.headers.folders(job.ts.live()["settled"])
+    job.apply(1, heads.where(late), lines.where(late))
+    new = job.headers.folders(job.ts.live()["settled"])
+    assert len(new) > 4 and [b - min(new) for b in sorted(new) if new[b] != old.get(b)] == [1, 3]
+    assert before.items() <= files(tmp_path).items()
+    full = Settlement.from_tables(spark, base)
+    assert diff_frames(job.settled().toPandas(), full.settled.toPandas()) is None
+    kept = job.settled_lines()
+    assert kept.select("line_id").distinct().count() == kept.count()
+    assert diff_frames(kept.drop("line_id").toPandas(), full.kept_line_rows.toPandas()) is None
+
+
+LOADS = {"dim_region": (dimensions.load_regions, "rejected_regions"), "dim_product": (dimensions.load_products, None),
+         "dim_employee": (dimensions.load_employees, "rejected_employees"),
+         "dim_customer": (dimensions.load_customers, "rejected_customers"),
+         "stock": (dimensions.load_stock, "rejected_stock"), "dim_date": (dimensions.build_calendar, None)}
+
+
+def test_each_load_replaces_its_own_tables(spark, tmp_path):
+    root, ts = str(tmp_path / "warehouse"), TableSet(spark, str(tmp_path / "warehouse"))
+    warehouse.build(spark, data_dir("sf0.001"), root, database="loads_test")
+    for table, (load, rejects) in LOADS.items():
+        before = ts.live()
+        loaded = load(spark, data_dir("odd"), root=root)
+        after = ts.live()
+        assert {t for t in after if after[t] != before[t]} == {table, rejects} - {None}
+        assert diff_frames(ts.read_current(table).toPandas(), loaded.toPandas()) is None
+        written = files(tmp_path)
+        load(spark, data_dir("odd"), root=root)
+        assert ts.live() == after and files(tmp_path) == written
+    feed = read_raw(spark, data_dir("odd"), "employee_feed")
+    assert ts.read_current("rejected_employees").count() > 0
+    accepted = ts.read_current("dim_employee").count() + ts.read_current("rejected_employees").distinct().count()
+    assert accepted == feed.distinct().count()
+
+
+def test_load_with_repeated_key_is_not_published(spark, tmp_path):
+    # Made-up feed: two spellings of one ZIP code.
+    rows = [("00777", "r", "s", "c"), ("777", "r", "s", "d"), ("x", "r", "s", "e")]
+    spark.createDataFrame(rows, "zip_code string, region string, state string, city string").write.parquet(f"{tmp_path}/zip_areas.parquet")
+    with pytest.raises(ConstraintViolation):
+        dimensions.load_regions(spark, str(tmp_path), root=f"{tmp_path}/warehouse")
+    assert TableSet(spark, f"{tmp_path}/warehouse").live() == {}
+
+
+def test_publication_takes_the_next_free_number(spark, tmp_path, monkeypatch):
+    first, second = TableSet(spark, str(tmp_path)), TableSet(spark, str(tmp_path))
+    stale = [second._newest_manifest()]
+    first.publish("a", ["x", "y"])
+    fresh = TableSet._newest_manifest
+    monkeypatch.setattr(second, "_newest_manifest", lambda: stale.pop() if stale else fresh(second))
+    second.publish("b", ["y", "z"])
+    assert first.live() == {"x": "a", "y": "b", "z": "b"} and first.current() == "b"
+
+
+def test_catalogue_is_moved_in_place_and_its_views_outlive_the_session(spark, tmp_path):
+    base, root = data_dir("sf0.001"), str(tmp_path / "warehouse")
+    warehouse.build(spark, data_dir("odd"), root, database="views_test")
+    warehouse.build(spark, base, root, database="views_test")
+    other = spark.newSession()
+    st = Settlement.from_tables(spark, base)
+    wanted = {"v_invoice_gross": st.kept.select("invoice_id", "gross_amount"), "v_best_discount": st.best_discounts,
+              "v_invoice_net": st.settled.where("discount_id IS NOT NULL").select("invoice_id", "gross_amount", "discount_id", "net_amount"),
+              "v_invoice_total": st.settled.select("invoice_id", "total_amount")}
+    for view, rows in wanted.items():
+        assert diff_frames(other.table(f"views_test.{view}").toPandas(), rows.toPandas()) is None, view
+    ts = TableSet(spark, root)
+    for table in warehouse.WAREHOUSE_TABLES:
+        assert other.table(f"views_test.{table}").count() == ts.read_current(table).count(), table
