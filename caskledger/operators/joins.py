@@ -7,9 +7,15 @@ As-of join
     the same interval.  A fact row then matches the rows of its key whose
     interval contains its date: an equi-join on the key plus a range
     condition.  When the series is small (checked) it is broadcast and the
-    fact side is not shuffled at all; otherwise intervals are cut into
-    calendar months and joined on (key, month), which spreads a hot key over
-    many partitions and keeps the fact side's join a plain hash join.
+    fact side is not shuffled at all.  Otherwise the distinct dates of both
+    sides are merged per key and the last start of the series is carried
+    forward along them; facts then join on (key, date), a plain equi-join
+    that spreads a hot key over all of its dates.
+
+Interval join
+    Rules that hold from one date to another are indexed by blocks of days
+    (see :mod:`caskledger.operators.intervals`).  Each distinct day of the
+    facts looks its rules up once, and facts join them on the day.
 """
 
 from __future__ import annotations
@@ -18,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskledger.operators.broadcast import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from caskledger.operators.carry import carry_forward
+from caskledger.operators.intervals import rules_on_days
 from caskledger.operators.sequence import adjacent_dates
 
 VALID_TO = "valid_to"
@@ -33,10 +41,6 @@ def validity_intervals(series: DataFrame, key: str, start: str) -> DataFrame:
     return series.join(nxt, [key, start], "inner")
 
 
-def _month_index(d: Column) -> Column:
-    return F.year(d) * 12 + F.month(d) - 1
-
-
 def join_asof(facts: DataFrame, series: DataFrame, key: str, fact_date: str,
               start: str, how: str = "inner",
               broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
@@ -60,50 +64,29 @@ def join_asof(facts: DataFrame, series: DataFrame, key: str, fact_date: str,
         cond = (F.col(key) == F.col(r_key)) & in_force
         return facts.join(F.broadcast(right), cond, how).drop(r_key)
 
-    # Large series: cut every interval into the calendar months it covers and
-    # join on (key, month).  Open intervals run to the latest fact date.
-    last = facts.agg(F.max(fact_date)).first()[0]
-    last_month = (_month_index(F.lit(last)) if last is not None
-                  else _month_index(F.col(start)))
-    end_month = F.when(F.col(VALID_TO).isNull(), F.greatest(last_month, _month_index(F.col(start)))) \
-        .otherwise(_month_index(F.date_sub(F.col(VALID_TO), 1)))
-    bucketed = right.withColumn(
-        "_month", F.explode(F.sequence(_month_index(F.col(start)), end_month)))
-    left = facts.withColumn("_fact_month", _month_index(F.col(fact_date)))
-    cond = ((F.col(key) == F.col(r_key)) & (F.col("_fact_month") == F.col("_month"))
-            & in_force)
-    return left.join(bucketed, cond, how).drop(r_key, "_month", "_fact_month")
+    starts = series.where(F.col(start).isNotNull()).select(key, F.col(start).alias(fact_date), F.col(start).alias("_start"))
+    dates = facts.where(F.col(fact_date).isNotNull()).select(key, fact_date, F.lit(None).cast("date").alias("_start"))
+    merged = dates.distinct().unionByName(starts.distinct()).groupBy(key, fact_date).agg(F.max("_start").alias("_start"))
+    in_force = carry_forward(merged, key, fact_date, "_start").select(
+        F.col(key).alias("_of"), F.col(fact_date).alias("_on"), "_start")
+    valid = in_force.join(right, (F.col("_of") == F.col(r_key)) & (F.col("_start") == F.col(start)))
+    return (facts.join(valid, (F.col(key) == F.col("_of")) & (F.col(fact_date) == F.col("_on")), how)
+            .drop("_of", "_on", "_start", r_key))
 
 
 def join_interval(facts: DataFrame, rules: DataFrame, point: str, start: str,
                   end: str, extra: Column | None = None, how: str = "inner",
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                  small: bool | None = None) -> DataFrame:
+                  days: DataFrame | None = None, small: bool = False) -> DataFrame:
     """Point-in-interval join with inclusive ends; a null ``end`` is open.
 
     Intervals may overlap, so a fact can match several rules, and a rule
     whose end precedes its start matches nothing.  ``extra`` is an optional
-    further condition (a threshold).  A small rule table (checked) is
-    broadcast and the fact side keeps its partitioning, so a following
-    aggregation by a fact key needs no shuffle.  A large one is cut into the
-    calendar months each rule covers and joined on the month.
+    further condition (a threshold).  ``days`` holds the distinct values of ``point``,
+    or more, where they can be had more cheaply than from ``facts``.  ``small`` tells that all
+    pairs of a day and a rule are few enough to broadcast; the fact side then keeps
+    its partitioning.
     """
-    cond = ((F.col(point) >= F.col(start))
-            & (F.col(end).isNull() | (F.col(point) <= F.col(end))))
-    if extra is not None:
-        cond = cond & extra
-    if small is None:
-        small = fits_broadcast(rules, broadcast_rows)
-    if small:
-        return facts.join(F.broadcast(rules), cond, how)
-
-    last = facts.agg(F.max(point)).first()[0]
-    last_month = (_month_index(F.lit(last)) if last is not None
-                  else _month_index(F.col(start)))
-    end_month = F.when(F.col(end).isNull(), F.greatest(last_month, _month_index(F.col(start)))) \
-        .otherwise(_month_index(F.col(end)))
-    bucketed = rules.where(F.col(end).isNull() | (F.col(end) >= F.col(start))).withColumn(
-        "_month", F.explode(F.sequence(_month_index(F.col(start)), end_month)))
-    left = facts.withColumn("_fact_month", _month_index(F.col(point)))
-    return (left.join(bucketed, (F.col("_fact_month") == F.col("_month")) & cond, how)
-            .drop("_month", "_fact_month"))
+    days = (facts if days is None else days).where(F.col(point).isNotNull()).select(F.col(point).alias("_on")).distinct()
+    pairs = rules_on_days(days, "_on", rules, start, end)
+    same_day = F.col(point) == F.col("_on")
+    return facts.join(F.broadcast(pairs) if small else pairs, same_day if extra is None else same_day & extra, how).drop("_on")

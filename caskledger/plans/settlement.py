@@ -26,12 +26,13 @@ Plan
 3. Prices become validity intervals (windows by product and year, so a
    product with a long history is spread over tasks) and are broadcast
    after a size check, so the line side is not shuffled for the as-of join;
-   above the bound the join runs on (product, month) buckets instead.
+   above the bound prices are carried forward along the dates of each product.
 4. Gross, line counts and unpriced counts are summed per invoice on the
    partitioning the join already produced, so no further shuffle is needed.
-5. Discount rules are numbered best first, broadcast (size-checked), and the
-   smallest eligible number per invoice is kept with a hash aggregation on
-   the same partitioning, again without a shuffle.
+5. The best discount of each day is a step function of the amount, made from
+   the rules alone.  It is broadcast (size-checked), and every invoice looks
+   its step up by date and gross, without a shuffle; no invoice is compared
+   with rules that can't win.
 6. ``write_settlement`` writes headers, then selects the surviving lines
    against the written headers and numbers them, and publishes both tables
    together.
@@ -48,6 +49,7 @@ from caskledger.functions.money import null_default, percent_off
 from caskledger.operators.broadcast import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from caskledger.operators.dedupe import single_version_rows
 from caskledger.operators.identity import assign_dense_ids
+from caskledger.operators.intervals import best_rule_steps
 from caskledger.operators.joins import join_asof, join_interval, validity_intervals
 from caskledger.sources.tables import read_raw
 
@@ -89,9 +91,15 @@ class Settlement:
         """Whether the raw price table may be broadcast (its intervals are no larger)."""
         return fits_broadcast(self.prices, self.broadcast_rows)
 
+    @cached_property
+    def days(self) -> DataFrame:
+        """The distinct dates of all invoices."""
+        return self.invoices.where(F.col("invoice_date").isNotNull()).select("invoice_date").distinct()
+
     @cached_property
     def rules_small(self) -> bool:
-        return fits_broadcast(self._rules(), self.broadcast_rows)
+        """Whether even all pairs of a day and a rule could be broadcast."""
+        return self.broadcast_rows > 0 and self.days.count() * self._rules().count() <= self.broadcast_rows
 
     @cached_property
     def price_rows(self) -> DataFrame:
@@ -159,7 +167,7 @@ class Settlement:
         inv = self.kept.select("invoice_id", "invoice_date", "gross_amount")
         return join_interval(inv, self._rules(), "invoice_date", "start_date", "end_date",
                              extra=F.col("gross_amount") >= F.col("min_amount"),
-                             small=self.rules_small)
+                             days=self.days, small=self.rules_small)
 
     @cached_property
     def best_discounts(self) -> DataFrame:
@@ -169,43 +177,19 @@ class Settlement:
         return (e.withColumn("_top", top).where(F.col("percent") == F.col("_top"))
                 .select("invoice_id", "gross_amount", F.col("rule_id").alias("discount_id")))
 
-    @cached_property
-    def ranked_rules(self) -> DataFrame:
-        """Rules that can win, numbered best first: highest percent, then lowest id.
-
-        A small rule table (checked) is numbered with one window; a large one
-        with the distributed dense numbering.
-        """
-        r = self._rules().where(F.col("percent").isNotNull() & F.col("min_amount").isNotNull())
-        if self.rules_small:
-            order = Window.orderBy(F.col("percent").desc(), F.col("rule_id").asc())
-            return r.withColumn("rule_rank", F.row_number().over(order))
-        ranked = assign_dense_ids(r, [-F.col("percent"), F.col("rule_id")], "rule_rank")
-        return ranked.select(*r.columns, "rule_rank")
-
     @cached_property
     def settled(self) -> DataFrame:
-        """The settled invoice table: one row per kept invoice.
-
-        Each invoice meets the eligible ranked rules (a broadcast join that
-        keeps the invoice partitioning), keeps the smallest rank with a plain
-        hash aggregation, and looks the winning rule up again by rank.
-        """
-        kept = self.kept.select("invoice_id", "employee_id", "customer_id", "branch_id",
-                                "gross_amount", "invoice_date")
-        ranked = self.ranked_rules
-        cand = join_interval(kept, ranked.drop("percent", "rule_id"), "invoice_date",
-                             "start_date", "end_date",
-                             extra=F.col("gross_amount") >= F.col("min_amount"), how="left",
-                             small=self.rules_small)
-        best = cand.groupBy(*kept.columns).agg(F.min("rule_rank").alias("rule_rank"))
-        winners = ranked.select("rule_rank", F.col("rule_id").alias("discount_id"), "percent")
-        j = best.join(F.broadcast(winners) if self.rules_small else winners, "rule_rank", "left")
+        """The settled invoice table: one row per kept invoice, with the discount that its date and
+        gross amount lead to."""
+        steps = best_rule_steps(self.days.toDF("_on"), "_on", self._rules())
         gross = F.col("gross_amount")
-        net = F.when(F.col("discount_id").isNotNull(), percent_off(gross, F.col("percent")))
+        step = ((F.col("invoice_date") == F.col("_on")) & (gross >= F.col("min_amount"))
+                & (F.col("below").isNull() | (gross < F.col("below"))))
+        j = self.kept.join(F.broadcast(steps) if self.rules_small else steps, step, "left")
+        net = F.when(F.col("rule_id").isNotNull(), percent_off(gross, F.col("percent")))
         return j.select(
             "invoice_id", "employee_id", "customer_id", "branch_id", "gross_amount",
-            "discount_id", net.alias("net_amount"), null_default(net, gross).alias("total_amount"),
+            F.col("rule_id").alias("discount_id"), net.alias("net_amount"), null_default(net, gross).alias("total_amount"),
             "invoice_date")
 
     # ------------------------------------------------------------------ lines
