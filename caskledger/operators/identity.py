@@ -2,65 +2,57 @@
 
 A global ``row_number`` funnels every row through one task, and
 ``monotonically_increasing_id`` leaves gaps and changes with partitioning.
-Instead rows are range-partitioned on the sort key (the input is persisted
-meanwhile, because the partitioner samples it before the shuffle reads it)
-and sorted inside each partition, the result is checkpointed to the shared checkpoint folder so it
-is fixed even if executors are lost, each partition's row count is taken (a
-list as long as the number of partitions), and a row's id is the rows in
-earlier partitions plus its position in its own partition.
-
-Runs of identical rows are split between partitions by a hash tie-breaker,
-so even a row repeated across a third of the table does not land in one
-task.  Identical rows receive consecutive ids in some order; as they cannot
-be told apart, the result is the same whatever the input partitioning.
+Instead equal rows are counted, and the distinct ones are range-partitioned and
+sorted by the sort key, then by all other columns.  This order is total, so it
+does not depend on how or in which order rows arrive.  Each partition expands its
+rows again and numbers them from 0; a row's id is that number plus the rows in
+earlier partitions (a list as long as the number of partitions).
+
+A row that is repeated very often is cut into chunks of copies before the
+partitioning, so that its copies spread over many tasks.  The numbered rows are
+written to the shared checkpoint folder before any id is derived from them: losing
+executors later costs a reread and changes no id.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caskledger.session import checkpoint_dir
-
-_TIE = "_identity_tie"
-_PID = "_identity_partition"
+from caskledger.session import scratch_path
 
-
-def _sort_keys(order_by: Sequence[str | Column]) -> list[Column]:
-    keys = []
-    for k in order_by:
-        col = F.col(k) if isinstance(k, str) else k
-        keys.append(col.asc_nulls_first())
-    return keys
+#: Copies of one row that a task expands together.
+CHUNK = 100_000
 
 
 def assign_dense_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: str,
-                     start: int = 1, num_partitions: int | None = None) -> DataFrame:
-    """Add ``id_col`` = start, start+1, ... in ``order_by`` order (nulls first)."""
+                     start: int = 1, num_partitions: int | None = None, chunk: int = CHUNK) -> DataFrame:
+    """Add ``id_col`` = start, start+1, ... in ``order_by`` order (nulls first).
+
+    Rows with equal sort keys are ordered by their other columns; equal rows get consecutive ids.
+    """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = _sort_keys(order_by)
-    tie = F.xxhash64(*[F.col(c) for c in df.columns], F.spark_partition_id(),
-                     F.monotonically_increasing_id())
-    # Range partitioning samples its input before shuffling it; keeping the
-    # staged rows (memory, spilling to disk) spares computing the input twice.
-    staged = df.withColumn(_TIE, tie).persist(StorageLevel.MEMORY_AND_DISK)
-    ordered = (staged.repartitionByRange(n, *keys, F.col(_TIE))
-               .sortWithinPartitions(*keys, F.col(_TIE))
-               .checkpoint(eager=True))
-    staged.unpersist()
-    counts = dict(ordered.groupBy(F.spark_partition_id().alias(_PID)).count().collect())
-    parts = ordered.rdd.getNumPartitions()
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    chunks = counted.withColumn("_chunk", F.explode(F.expr(f"sequence(0, (_copies - 1) DIV {chunk})")))
+    keys = [F.col(k) if isinstance(k, str) else k for k in order_by]
+    order = [k.asc_nulls_first() for k in [*keys, *(F.col(c) for c in df.columns if c not in order_by), F.col("_chunk")]]
+    part = F.spark_partition_id()
+    numbered = (chunks.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn("_copy", F.explode(F.expr(f"sequence(1, least(_copies - _chunk * {chunk}, {chunk}))")))
+                .select(*df.columns, part.alias("_part"),
+                        (F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)).alias("_place")))
+    path = scratch_path(spark, f"numbered-{uuid.uuid4().hex}")
+    numbered.write.parquet(path)
+    written = spark.read.schema(numbered.schema).parquet(path)
+
+    counts = dict(written.groupBy("_part").count().collect())
     offsets, running = [], start
-    for pid in range(parts):
+    for p in range(max(counts, default=0) + 1):
         offsets.append(running)
-        running += counts.get(pid, 0)
-    pid = F.spark_partition_id()
-    position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), pid + 1) if offsets else F.lit(start)
-    return ordered.withColumn(id_col, (offset + position).cast("bigint")).drop(_TIE).select(
-        id_col, *df.columns)
+        running += counts.get(p, 0)
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_part") + 1)
+    return written.select((offset + F.col("_place")).cast("bigint").alias(id_col), *df.columns)

@@ -34,13 +34,22 @@ def test_dense_ids_split_a_hot_run_of_copies(spark):
     # Invented: one row repeated many times next to a few others.
     rows = [(1, 1, 1)] * 3000 + [(0, 5, None), (2, 2, 2)]
     df = spark.createDataFrame(rows, "a bigint, b bigint, c int")
-    out = assign_dense_ids(df, ["a", "b", "c"], "id", num_partitions=4)
-    per_part = out.groupBy(F.spark_partition_id()).count().collect()
+    out = assign_dense_ids(df, ["a", "b", "c"], "id", num_partitions=4, chunk=100)
+    per_part = out.groupBy(F.input_file_name()).count().collect()
     assert max(r["count"] for r in per_part) < 3000
     got = sorted((r.id, r.a) for r in out.collect())
     assert got[0] == (1, 0) and got[-1] == (3002, 2) and len(got) == 3002
 
 
+def test_dense_ids_do_not_depend_on_row_order(spark):
+    # Made-up rows whose sort key ties while another column differs.
+    rows = [(i % 3, f"v{i % 40}") for i in range(200)] + [(None, None), (None, "x")]
+    ids = [sorted(tuple(r) for r in assign_dense_ids(spark.createDataFrame(r, "k int, v string").repartition(p), ["k"], "id").collect())
+           for r, p in ((rows, 2), (rows[::-1], 7))]
+    assert ids[0] == ids[1] and [r[0] for r in ids[0]] == [*range(1, 203)]
+    assert assign_dense_ids(spark.createDataFrame([], "k int"), ["k"], "id").isEmpty()
+
+
 def test_asof_large_series_path_matches_broadcast(spark):
     d = datetime.date
     series = spark.createDataFrame(
