@@ -179,8 +179,13 @@ class Settlement:
 
     @cached_property
     def settled(self) -> DataFrame:
-        """The settled invoice table: one row per kept invoice, with the discount that its date and
-        gross amount lead to."""
+        """The settled invoice table: one row per kept invoice."""
+        return self.settled_arrivals.drop("received_at")
+
+    @cached_property
+    def settled_arrivals(self) -> DataFrame:
+        """Every kept invoice with the discount that its date and gross amount lead to, and when its
+        header arrived."""
         steps = best_rule_steps(self.days.toDF("_on"), "_on", self._rules())
         gross = F.col("gross_amount")
         step = ((F.col("invoice_date") == F.col("_on")) & (gross >= F.col("min_amount"))
@@ -190,7 +195,7 @@ class Settlement:
         return j.select(
             "invoice_id", "employee_id", "customer_id", "branch_id", "gross_amount",
             F.col("rule_id").alias("discount_id"), net.alias("net_amount"), null_default(net, gross).alias("total_amount"),
-            "invoice_date")
+            "invoice_date", "received_at")
 
     # ------------------------------------------------------------------ lines
     @cached_property
@@ -277,6 +282,12 @@ def write_settlement(spark: SparkSession, base_dir: str, root: str | None = None
     return ts, run_id
 
 
+def settled_tables(spark: SparkSession, base_dir: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The written settled invoices and surviving lines; settles only if inputs changed."""
+    ts, run_id = write_settlement(spark, base_dir, root)
+    return ts.read(run_id, "invoices"), ts.read(run_id, "invoice_lines")
+
+
 # --------------------------------------------------------------------- queries
 def settle_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
     """The settled invoice table as a plan (nothing written)."""

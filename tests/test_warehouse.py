@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import tempfile
+from collections import Counter
 
 import pytest
 from conftest import data_dir
@@ -235,3 +236,22 @@ def test_catalogue_is_moved_in_place_and_its_views_outlive_the_session(spark, tm
     ts = TableSet(spark, root)
     for table in warehouse.WAREHOUSE_TABLES:
         assert other.table(f"views_test.{table}").count() == ts.read_current(table).count(), table
+
+
+def test_constraint_report_finds_each_kind_of_violation(spark, tmp_path):
+    root = str(tmp_path / "warehouse")
+    report = warehouse.warehouse_constraint_report(spark, data_dir("sf0.001"), root)
+    clean = {tuple(r)[:3]: r.violations for r in report.collect()}
+    assert len(clean) == 70 and Counter(k[1] for k in clean) == {"primary_key": 10, "unique": 1, "foreign_key": 9, "not_null": 50}
+    ts = TableSet(spark, root)
+    tables = {t: ts.read_current(t) for t in warehouse.WAREHOUSE_TABLES}
+    none = F.lit(None)
+    # Made-up faults: a repeated day without a name, a repeated region, and readings of an unknown product.
+    day = tables["dim_date"].where("date_id = 5").withColumns({"date_id": F.lit(-1), "day_name": none.cast("string")})
+    lost = tables["stock"].where("stock_id <= 3").withColumns({"stock_id": none.cast("bigint"), "product_id": F.lit(10**9)})
+    tables |= {"dim_date": tables["dim_date"].unionByName(day), "stock": tables["stock"].unionByName(lost),
+               "dim_region": tables["dim_region"].unionByName(tables["dim_region"].limit(1))}
+    found = {tuple(r)[:3]: r.violations for r in warehouse.constraint_report(tables).collect()}
+    assert {k: n - clean[k] for k, n in found.items() if n != clean[k]} == {
+        ("dim_date", "unique", "date"): 2, ("dim_date", "not_null", "day_name"): 1, ("dim_region", "primary_key", "zip_code"): 2,
+        ("stock", "primary_key", "stock_id"): 3, ("stock", "not_null", "stock_id"): 3, ("stock", "foreign_key", "product_id"): 3}
