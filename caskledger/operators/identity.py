@@ -38,8 +38,9 @@ def assign_dense_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: st
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     chunks = counted.withColumn("_chunk", F.explode(F.expr(f"sequence(0, (_copies - 1) DIV {chunk})")))
-    keys = [F.col(k) if isinstance(k, str) else k for k in order_by]
-    order = [k.asc_nulls_first() for k in [*keys, *(F.col(c) for c in df.columns if c not in order_by), F.col("_chunk")]]
+    named = {k for k in order_by if isinstance(k, str)}
+    keys = [*order_by, *(c for c in df.columns if c not in named), "_chunk"]
+    order = [(F.col(k) if isinstance(k, str) else k).asc_nulls_first() for k in keys]
     part = F.spark_partition_id()
     numbered = (chunks.repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumn("_copy", F.explode(F.expr(f"sequence(1, least(_copies - _chunk * {chunk}, {chunk}))")))

@@ -44,7 +44,7 @@ def test_dense_ids_split_a_hot_run_of_copies(spark):
 def test_dense_ids_do_not_depend_on_row_order(spark):
     # Made-up rows whose sort key ties while another column differs.
     rows = [(i % 3, f"v{i % 40}") for i in range(200)] + [(None, None), (None, "x")]
-    ids = [sorted(tuple(r) for r in assign_dense_ids(spark.createDataFrame(r, "k int, v string").repartition(p), ["k"], "id").collect())
+    ids = [sorted(tuple(r) for r in assign_dense_ids(spark.createDataFrame(r, "k int, v string").repartition(p), [-F.col("k")], "id").collect())
            for r, p in ((rows, 2), (rows[::-1], 7))]
     assert ids[0] == ids[1] and [r[0] for r in ids[0]] == [*range(1, 203)]
     assert assign_dense_ids(spark.createDataFrame([], "k int"), ["k"], "id").isEmpty()
