@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskledger.llm.columns import let
+from caskledger.llm.storage import stored
 
-#: Documents on which rules are timed and counted.
+#: Documents, spread over the table, on which rules are timed and counted, and how often each rule
+#: looks at each of them, so that its own work outweighs that of starting a job.
 SAMPLE_ROWS = 2_000
+LOOKS = 20
 
 SPACE = r"[ \t-\r]"
 
@@ -58,7 +61,6 @@ def repeated_words(text: Column) -> Column:
 
 
 
-
 def quality_rules() -> dict[str, Column]:
     """What each rule rejects: an expression over ``text`` and the figures of ``measured``."""
     text, words = F.col("text"), F.greatest("n_words", F.lit(1))
@@ -82,18 +84,26 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def rule_order(docs: DataFrame, rules: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rules by rejections for each second of work on a sample, best first."""
-    sample = measured(docs.limit(sample_rows)).where("NOT base_failed").persist()
-    try:
-        sample.count()
-        rates = {}
-        for name, fails in rules.items():
+    """Rules by rejections for each second of work on a sample, best first; of rules that reject
+    nothing there, the cheapest first."""
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = stored(measured(docs.sample(share, seed=1)).where("NOT base_failed"), "sample")
+    looks = sample.withColumn("look", F.explode(F.sequence(F.lit(1), F.lit(LOOKS))))
+
+    def look(fails: Column) -> tuple[float, int]:
+        """Seconds, the better of two runs, and rejections."""
+        seconds = []
+        for _ in range(2):
             began = time.perf_counter()
-            rejected = sample.where(fails).count()
-            rates[name] = rejected / (time.perf_counter() - began)
-    finally:
-        sample.unpersist()
-    return sorted(rules, key=rates.get, reverse=True)
+            rejected = looks.agg(F.count_if(fails)).first()[0]
+            seconds.append(time.perf_counter() - began)
+        return min(seconds), rejected
+
+    # Reading the texts is no rule's own work.
+    reading, _ = look(F.length("text") < 0)
+    found = {name: look(fails) for name, fails in rules.items()}
+    cost = {name: max(seconds - reading, 1e-3) for name, (seconds, _) in found.items()}
+    return sorted(rules, key=lambda name: (-found[name][1] / cost[name], cost[name]))
 
 
 def judge_quality(docs: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:

@@ -1,10 +1,10 @@
 """Score texts for toxicity by the labelled examples nearest to them.
 
-A text is a TF-IDF vector over word stems that tell toxic from clean examples. Each stem lists the
-examples that hold it in blocks, with the block's largest weight, so that a search can bound what
-a block offers and skip it once enough nearer examples are known: the neighbours are exact. They
-vote with their cosine, and votes become probabilities by how votes among the examples themselves
-turned out. The neighbours are returned as evidence.
+A text is a TF-IDF vector over its words, in which stems that tell toxic from clean examples weigh
+more. Each stem lists the examples that hold it in blocks, with the block's largest weight, so that a
+search can bound what a block offers and skip it once enough nearer examples are known: the neighbours
+are exact. They vote with their cosine, and votes become probabilities by how votes among the examples
+themselves turned out. The neighbours are returned as evidence.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,18 @@ from pyspark.sql import functions as F
 from caskledger.llm.storage import stored
 from caskledger.llm.words import split_words, text_blocks
 
-#: Most labelled texts that serve as examples, and most stems that describe them. Both live in
-#: each worker's memory; documents and document frequencies are never sampled.
+#: Most labelled texts that serve as examples. They live in each worker's memory; documents and
+#: document frequencies are never sampled.
 MAX_EXAMPLES = 10_000
-MAX_STEMS = 2_000
-#: A stem counts only if its link with the label is far beyond chance (chi-squared, one degree).
+#: A word is known if so many examples hold it. Others tell nothing about which are near.
+LEAST_HOLDERS = 2
+#: A stem tells of toxicity if its link with the label is far beyond chance (chi-squared, one degree).
 LEAST_CHI2 = 30.0
 NEIGHBOURS = 15
-BLOCK = 64
+#: Examples in a block of the index, and blocks searched before any is skipped.
+BLOCK, FIRST_BLOCKS = 512, 4
+#: Stems held by more than one in so many examples are summed for all examples and many texts at once.
+COMMON, TEXTS_AT_ONCE = 10, 128
 #: Weight of the general share of toxic examples in each vote.
 DOUBT = 0.2
 
@@ -66,14 +71,24 @@ def stem_counts(examples: DataFrame) -> DataFrame:
             .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def telling_stems(examples: DataFrame, toxic: int, clean: int) -> list[str]:
-    """Stems that mostly occur in toxic examples, and more so than chance explains."""
-    a, b, all_ = F.col("toxic"), F.col("clean"), toxic + clean
-    gap = a * F.lit(float(clean)) - b * F.lit(float(toxic))
-    chi2 = all_ * gap * gap / ((a + b) * (all_ - a - b) * F.lit(float(max(toxic, 1)) * max(clean, 1)))
-    rows = (stem_counts(examples).where((a + b >= 3) & (a + b < all_) & (a >= b)).withColumn("chi2", chi2)
-            .where(F.col("chi2") >= LEAST_CHI2).orderBy(F.desc("chi2"), "stem").limit(MAX_STEMS).collect())
-    return [r.stem for r in rows]
+def known_stems(examples: DataFrame) -> tuple[list[str], np.ndarray]:
+    """All words that several examples hold and the beginnings that tell of toxicity, with their
+    importance: the strength of the link with the label for telling ones, 1 for all others."""
+    sizes = {r.toxic: r.n for r in examples.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    toxic, clean = float(sizes.get(1, 0)), float(sizes.get(0, 0))
+    a, b = F.col("toxic"), F.col("clean")
+    gap = a * F.lit(clean) - b * F.lit(toxic)
+    chi2 = F.try_divide((toxic + clean) * gap * gap, (a + b) * (toxic + clean - a - b) * F.lit(toxic * clean))
+    telling = F.coalesce((chi2 >= LEAST_CHI2) & (a >= b) & (a + b > 2), F.lit(False))
+    found = (stem_counts(examples).where(a + b >= LEAST_HOLDERS)
+             .select("stem", F.when(telling, F.sqrt(chi2)).otherwise(1.0).alias("importance"), telling.alias("telling"))
+             .where(F.col("telling") | F.endswith("stem", F.lit(" "))).orderBy("stem").toArrow())
+    return found["stem"].to_pylist(), found["importance"].to_numpy()
+
+
+def ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each begin as many numbers as its size says, counting up from it."""
+    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 def describe(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
@@ -85,86 +100,137 @@ def describe(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
         for block in text_blocks(batches):
             codes, starts, words = split_words(pc.utf8_lower(block.column("text")))
             held = [known(w) for w in words.to_pylist()]
-            at = np.flatnonzero(np.fromiter(map(bool, held), bool, len(held))[codes]) if len(held) else np.zeros(0, int)
-            cuts = np.searchsorted(at, starts)
-            found = [Counter(s for c in codes[at[a:b]] for s in held[c]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            found = [sorted(f.items()) for f in found]
+            sizes = np.fromiter(map(len, held), np.int64, len(held))
+            flat = np.fromiter(chain.from_iterable(held), np.int64, sizes.sum())
+            begins, each = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+            own = np.repeat(np.repeat(np.arange(block.num_rows), np.diff(starts)), each)
+            keys, times = np.unique(own * len(numbers) + flat[ranges(begins, each)], return_counts=True)
+            at = pa.array(np.searchsorted(keys, np.arange(block.num_rows + 1) * len(numbers)), pa.int32())
+            found = keys % max(len(numbers), 1)
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), block.column("text_hash"), *(pa.array([[x[k] for x in f] for f in found], pa.list_(pa.int32())) for k in (0, 1))],
+                [block.column("doc_id"), block.column("text_hash"),
+                 *(pa.ListArray.from_arrays(at, pa.array(c.astype(np.int32))) for c in (found, times))],
                 names=["doc_id", "text_hash", "stems", "times"])
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(find, TERMS)
 
 
+def count_holders(described: DataFrame, stems: int) -> np.ndarray:
+    """How many documents hold each stem."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(stems, np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column("stems").flatten().to_numpy(zero_copy_only=False), minlength=stems)
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["stem", "n"])
+
+    found = described.select("stems").mapInArrow(count, "stem long, n long").groupBy("stem").agg(F.sum("n").alias("n")).toArrow()
+    held = np.zeros(stems, np.int64)
+    held[found["stem"].to_numpy()] = found["n"].to_numpy()
+    return held
+
+
+def vectors(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each row's stems start (one entry more than rows), all stems, and their times."""
+    sizes = pc.list_value_length(batch["stems"]).to_numpy(zero_copy_only=False)
+    flat = [pc.list_flatten(batch[c]).to_numpy(zero_copy_only=False) for c in ("stems", "times")]
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), flat[0].astype(np.int64), flat[1]
+
+
 class Examples:
     """Labelled texts as an inverted index in blocks, with calibrated votes."""
 
-    def __init__(self, ids: list, labels: list[int], vectors: list[tuple[list[int], list[int]]], idf: np.ndarray):
-        self.ids, self.labels, self.idf = ids, np.array(labels, float), idf
+    def __init__(self, ids: list, labels: np.ndarray, starts: np.ndarray, terms: np.ndarray, times: np.ndarray, worth: np.ndarray):
+        """``terms`` and ``times`` hold the stems of each example one after another, ``worth`` the
+        weight of each stem."""
+        self.ids, self.labels, self.worth = ids, labels.astype(float), worth
         self.share = (self.labels.sum() + 0.5) / (len(ids) + 1)
-        rows, terms, weights = [], [], []
-        for i, (held, times) in enumerate(vectors):
-            if held:
-                rows += [i] * len(held)
-                terms += held
-                weights.append(self.weigh(held, times))
-        rows, terms = np.array(rows, int), np.array(terms, int)
-        weights = np.concatenate(weights) if weights else np.zeros(0)
-        order = np.lexsort((rows, terms))
-        self.rows, self.weights = rows[order], weights[order]
+        weights = self.weigh(starts, terms, times)
+        rows = np.repeat(np.arange(len(ids)), np.diff(starts))
+
+        common = np.flatnonzero(np.bincount(terms, minlength=len(worth)) * COMMON > len(ids))
+        self.column = np.full(len(worth), -1)
+        self.column[common] = np.arange(len(common))
+        column = self.column[terms]
+        self.common = np.zeros((len(common), len(ids)))
+        self.common[column[column >= 0], rows[column >= 0]] = weights[column >= 0]
+
+        rare = np.flatnonzero(column < 0)
+        rare = rare[np.lexsort((rows[rare], terms[rare]))]
+        self.rows, self.weights = rows[rare], weights[rare]
         # Postings of one stem within one block of examples follow one another.
-        keys = terms[order] * (len(ids) // BLOCK + 1) + self.rows // BLOCK
-        self.keys, self.begins = np.unique(keys, return_index=True)
-        self.ends = np.append(self.begins[1:], len(keys))
+        self.blocks = -(-len(ids) // BLOCK)
+        keys, self.begins = np.unique(terms[rare] * self.blocks + self.rows // BLOCK, return_index=True)
+        self.sizes = np.diff(np.append(self.begins, len(rare)))
         self.most = np.maximum.reduceat(self.weights, self.begins) if len(keys) else self.weights
-        self.blocks = len(ids) // BLOCK + 1
-        self.calibrate(vectors)
-
-    def weigh(self, held: list[int], times: list[int]) -> np.ndarray:
-        weights = (1 + np.log(times)) * self.idf[held]
-        return weights / (np.sqrt((weights ** 2).sum()) or 1)
-
-    def nearest(self, held: list[int], times: list[int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of largest cosine and these cosines; ties go to the first."""
-        query = self.weigh(held, times)
-        first = np.searchsorted(self.keys, np.array(held) * self.blocks)
-        last = np.searchsorted(self.keys, (np.array(held) + 1) * self.blocks)
-        lists = np.concatenate([np.arange(a, b) for a, b in zip(first, last, strict=True)])
-        worth = np.repeat(query, last - first)
-        block = self.keys[lists] % self.blocks
-        bound = np.bincount(block, worth * self.most[lists], self.blocks)
-        found, cosines = np.zeros(0, int), np.zeros(0)
-        order = np.argsort(-bound, kind="stable")[:np.count_nonzero(bound)]
-        for at in range(0, len(order), 8):
-            if len(cosines) >= k and cosines[k - 1] > bound[order[at]] + 1e-9:
-                break
-            some = np.flatnonzero(np.isin(block, order[at:at + 8]))
-            begins, sizes = self.begins[lists[some]], (self.ends - self.begins)[lists[some]]
-            postings = np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            rows, row = np.unique(self.rows[postings], return_inverse=True)
-            found = np.concatenate([found, rows])
-            cosines = np.concatenate([cosines, np.bincount(row, np.repeat(worth[some], sizes) * self.weights[postings])])
-            best = np.lexsort((found, -cosines))[:k]
-            found, cosines = found[best], cosines[best]
-        return found, cosines
+        self.block = keys % self.blocks
+        self.first = np.searchsorted(keys, np.arange(len(worth) + 1) * self.blocks)
+        self.calibrate(starts, terms, times)
+
+    def weigh(self, starts: np.ndarray, terms: np.ndarray, times: np.ndarray) -> np.ndarray:
+        own = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+        weights = (1 + np.log(times)) * self.worth[terms]
+        return weights / np.sqrt(np.bincount(own, weights ** 2, len(starts) - 1))[own]
+
+    def nearest(self, starts: np.ndarray, terms: np.ndarray, times: np.ndarray, k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the ``k`` examples of largest cosine above 0 and these cosines; ties go to
+        the first."""
+        weights, column = self.weigh(starts, terms, times), self.column[terms]
+        for at in range(0, len(starts) - 1, TEXTS_AT_ONCE):
+            ends = starts[at:at + TEXTS_AT_ONCE + 1]
+            here = np.flatnonzero(column[ends[0]:ends[-1]] >= 0) + ends[0]
+            texts = np.zeros((len(ends) - 1, len(self.common)))
+            texts[np.searchsorted(ends, here, "right") - 1, column[here]] = weights[here]
+            for cosines, a, b in zip(texts @ self.common, ends[:-1], ends[1:], strict=True):
+                rare = np.flatnonzero(column[a:b] < 0) + a
+                yield self.search(cosines, terms[rare], weights[rare], k)
+
+    def search(self, cosines: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Add the rarer ``terms`` to what the common ones gave, in blocks that may hold neighbours."""
+        first = self.first[terms]
+        sizes = self.first[terms + 1] - first
+        lists, worth = ranges(first, sizes), np.repeat(weights, sizes)
+        block = self.block[lists]
+        bound = (np.maximum.reduceat(cosines, np.arange(0, len(cosines), BLOCK))
+                 + np.bincount(block, worth * self.most[lists], self.blocks))
+
+        def add(chosen: np.ndarray) -> np.ndarray:
+            some = chosen[block]
+            sizes = self.sizes[lists[some]]
+            postings = ranges(self.begins[lists[some]], sizes)
+            gained = np.repeat(worth[some], sizes) * self.weights[postings]
+            cosines[:] += np.bincount(self.rows[postings], gained, len(cosines))
+            return cosines[np.repeat(chosen, BLOCK)[:len(cosines)]]
+
+        likely = np.zeros(self.blocks, bool)
+        likely[np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]] = True
+        known = add(likely)
+        reached = np.partition(known, -k)[-k] if len(known) > k else 0.0
+        others = ~likely & (bound >= reached - 1e-9)
+        if others.any():
+            add(others)
+        found = np.flatnonzero(np.repeat(likely | others, BLOCK)[:len(cosines)] & (cosines > 0) & (cosines >= reached - 1e-9))
+        # Rounded, so that equal examples tie whatever the order of the sums.
+        near = np.round(cosines[found], 10)
+        best = np.lexsort((found, -near))[:k]
+        return found[best], near[best]
 
     def vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
         return (cosines @ self.labels[found] + DOUBT * self.share) / (cosines.sum() + DOUBT)
 
-    def calibrate(self, vectors: list) -> None:
+    def calibrate(self, *examples: np.ndarray) -> None:
         """How often examples are toxic at each level of the others' vote, made monotone by
-        pooling neighbours; and how often where no stem is known."""
-        votes, labels, bare = [], [], []
-        for i, (held, times) in enumerate(vectors):
-            if held:
-                found, cosines = self.nearest(held, times, NEIGHBOURS + 1)
-                votes.append(self.vote(found[found != i], cosines[found != i]))
-                labels.append(self.labels[i])
+        pooling neighbours; and how often where no other example is near."""
+        votes, bare = [], []
+        for i, (found, cosines) in enumerate(self.nearest(*examples, NEIGHBOURS + 1)):
+            others = np.flatnonzero(found != i)[:NEIGHBOURS]
+            if len(others):
+                votes.append((self.vote(found[others], cosines[others]), self.labels[i]))
             else:
                 bare.append(self.labels[i])
         self.bare = (sum(bare) + self.share) / (len(bare) + 1)
         pools: list[list[float]] = []
-        for v, y in sorted(zip(votes, labels, strict=True)):
+        for v, y in sorted(votes):
             pools.append([v, y, 1])
             while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
                 v, y, n = pools.pop()
@@ -172,10 +238,9 @@ class Examples:
         self.levels = [0.0, *(p[0] for p in pools), 1.0]
         self.rates = [0.0, *((p[1] + self.share) / (p[2] + 1) for p in pools), 1.0]
 
-    def score(self, held: list[int], times: list[int]) -> tuple[float, list[dict]]:
-        if not held:
+    def score(self, found: np.ndarray, cosines: np.ndarray) -> tuple[float, list[dict]]:
+        if not len(found):
             return float(self.bare), []
-        found, cosines = self.nearest(held, times)
         evidence = [{"doc_id": self.ids[i], "toxic": int(self.labels[i]), "cosine": float(c)} for i, c in zip(found[:3], cosines, strict=False)]
         return float(np.interp(self.vote(found, cosines), self.levels, self.rates)), evidence
 
@@ -184,37 +249,28 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     """Score each row of ``docs`` (doc_id, text) by examples that ``labels`` (doc_id, toxic) marks.
 
     Returns doc_id, text_hash, score (0 to 1) and evidence, the nearest examples. At most ``max_examples``
-    labelled documents, chosen by a hash of their id, are used as examples, equal texts once; every document is
-    scored and counts towards document frequencies. Where an id has several labels the highest
-    holds, and null ids or labels are no examples. A null or empty text, like any without a known
-    stem, gets the share of toxic examples among those without one; without examples it is 0.5.
+    labelled documents, chosen by a hash of their id, are used as examples; every document is scored and
+    counts towards document frequencies. Where an id, or equal texts, have several labels, the highest
+    holds, and null ids or labels are no examples. A null or empty text, like any that shares no known
+    word with an example, gets the share of toxic examples among those without neighbours; without
+    examples it is 0.5.
     """
     chosen = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
               .groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    examples = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-                      .join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"]), "examples")
-    sizes = {r.toxic: r.n for r in examples.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    vocabulary = telling_stems(examples, sizes.get(1, 0), sizes.get(0, 0))
+    examples = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+                      .groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")), "examples")
+    vocabulary, importance = known_stems(examples)
     described = stored(describe(docs, vocabulary), "stems")
+    worth = importance * (np.log((described.count() + 1) / (count_holders(described, len(vocabulary)) + 1)) + 0.1)
 
-    held = {r.stem: r.n for r in described.select(F.explode("stems").alias("stem")).groupBy("stem").agg(F.count("*").alias("n")).collect()}
-    total = described.count()
-    idf = np.array([np.log((total + 1) / (held.get(i, 0) + 1)) + 0.1 for i in range(len(vocabulary))])
-    known = describe(examples, vocabulary).join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "stems", "times").collect()
-    index = Examples([r.doc_id for r in known], [r.toxic for r in known], [(r.stems, r.times) for r in known], idf) if known else None
+    marked = examples.select(F.xxhash64("text").alias("text_hash"), "toxic")
+    known = describe(examples, vocabulary).join(F.broadcast(marked), "text_hash").orderBy("doc_id", "text_hash").toArrow()
+    index = Examples(known["doc_id"].to_pylist(), known["toxic"].to_numpy(), *vectors(known), worth) if len(known) else None
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scored: dict = {}
         for batch in batches:
-            out = []
-            for found, times in zip(batch.column("stems").to_pylist(), batch.column("times").to_pylist(), strict=True):
-                key = (*found, *times)
-                if key not in scored:
-                    if len(scored) > 50_000:
-                        scored.clear()
-                    scored[key] = index.score(found, times) if index else (0.5, [])
-                out.append(scored[key])
+            out = [index.score(*near) for near in index.nearest(*vectors(batch))] if index else [(0.5, [])] * batch.num_rows
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), pa.array([s for s, _ in out], pa.float64()),
                  pa.array([e for _, e in out], pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("cosine", pa.float64())])))],

@@ -80,7 +80,8 @@ def pattern_rules(spark: SparkSession, rules=PATTERN_RULES) -> DataFrame:
 
 
 def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
-    """File each rule under that of its tokens which the fewest addresses hold."""
+    """File each rule under that of its tokens which the fewest addresses hold, and a rule without
+    any, such as one for a host in another script, under the empty token that every address has."""
     wanted = rules.select("rule", "site", F.explode("tokens").alias("token"))
     seen = (addresses.select(F.explode("tokens").alias("token"))
             .join(small(stored(wanted.select("token").distinct(), "tokens")), "token", "left_semi")
@@ -88,7 +89,7 @@ def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
     ranked = Window.partitionBy("rule", "site").orderBy(F.coalesce("count", F.lit(0)), "token")
     rarest = (wanted.join(seen, "token", "left").withColumn("at", F.row_number().over(ranked))
               .where("at = 1").select("rule", "site", "token"))
-    return rules.drop("tokens").join(rarest, ["rule", "site"])
+    return rules.drop("tokens").join(rarest, ["rule", "site"], "left").fillna("", "token")
 
 
 def judge_addresses(pages: DataFrame, site: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -104,7 +105,8 @@ def judge_addresses(pages: DataFrame, site: DataFrame, patterns: DataFrame) -> D
                  .select("url", host.alias("host"), path.alias("path"))
                  .withColumn("tokens", tokens(F.concat("host", "path"))))
     rules = site.unionByName(patterns)
-    found = (addresses.select("url", F.concat("host", "path").alias("address"), F.explode("tokens").alias("token"))
+    found = (addresses.select("url", F.concat("host", "path").alias("address"),
+                              F.explode(F.array_append("tokens", F.lit(""))).alias("token"))
              .join(small(stored(index_rules(rules, addresses), "rules")), "token")
              .where(F.rlike(F.when(F.col("site") == 1, F.col("address")).otherwise(F.lower("address")), F.col("pattern"))))
     longest = F.struct(-F.length("rule"), "rule", "verdict")
