@@ -9,11 +9,7 @@ themselves turned out. The neighbours are returned as evidence.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,39 +35,62 @@ COMMON, TEXTS_AT_ONCE = 10, 128
 #: Weight of the general share of toxic examples in each vote.
 DOUBT = 0.2
 
-#: Words whose stems a task remembers; workers are reused, so nothing outlives the task.
-WORDS_KNOWN = 300_000
-
 TERMS = "doc_id long, text_hash long, stems array<int>, times array<int>"
-LETTERS = re.compile(r"\w+")
+#: What separates words within a chunk between white space.
+NO_LETTERS = r"[^\p{L}\p{N}_]+"
+
+
+def ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each begin as many numbers as its size says, counting up from it."""
+    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def stems(word: str) -> tuple[str, ...]:
-    """The words in a chunk between white space, and their beginnings of 4 to 8 letters, which
-    inflected and compound forms share."""
-    return tuple(s for w in LETTERS.findall(word) for s in (f"{w} ", *(w[:n] for n in range(4, min(len(w), 9)))))
+def word_stems(chunks: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The words in chunks between white space, each with a blank after it, and their beginnings of
+    4 to 8 letters, which inflected and compound forms share; before them the number of their chunk."""
+    split = pc.split_pattern_regex(chunks, NO_LETTERS)
+    own = np.repeat(np.arange(len(chunks)), pc.list_value_length(split).to_numpy(zero_copy_only=False))
+    words = pc.list_flatten(split)
+    letters = pc.utf8_length(words).to_numpy(zero_copy_only=False)
+    stems = [pc.binary_join_element_wise(words.filter(pa.array(letters > 0)), " ", "")]
+    stems += [pc.utf8_slice_codeunits(words.filter(pa.array(letters > n)), 0, n) for n in range(4, 9)]
+    return np.concatenate([own[letters > n] for n in (0, *range(4, 9))]), pa.concat_arrays(stems)
+
+
+def stems_of_texts(text: pa.Array, known: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Each ``known`` stem of each text once: the number of the text, that of the stem, how often it
+    occurs, and the stems that are numbered."""
+    codes, starts, chunks = split_words(pc.utf8_lower(text))
+    own, stems = word_stems(chunks)
+    if known is None:
+        coded = stems.dictionary_encode()
+        numbers, known = coded.indices, coded.dictionary
+    else:
+        numbers = pc.index_in(stems, value_set=known)
+    held = numbers.is_valid().to_numpy(zero_copy_only=False)
+    own, numbers = own[held], numbers.drop_null().to_numpy()
+    numbers = numbers[np.argsort(own, kind="stable")].astype(np.int64)
+    sizes = np.bincount(own, minlength=len(chunks))
+    begins, each = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+    texts = np.repeat(np.repeat(np.arange(len(text)), np.diff(starts)), each)
+    keys, times = np.unique(texts * len(known) + numbers[ranges(begins, each)], return_counts=True)
+    return keys // max(len(known), 1), keys % max(len(known), 1), times, known
 
 
 def stem_counts(examples: DataFrame) -> DataFrame:
     """In how many toxic and clean examples each stem occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter(), Counter()
-        known = lru_cache(WORDS_KNOWN)(stems)
         for block in text_blocks(batches):
-            codes, starts, words = split_words(pc.utf8_lower(block.column("text")))
-            held = [known(w) for w in words.to_pylist()]
-            for i, toxic in enumerate(block.column("toxic").to_pylist()):
-                seen[toxic].update({s for c in np.unique(codes[starts[i]:starts[i + 1]]) for s in held[c]})
-        names = [*(seen[0].keys() | seen[1].keys())]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(names, pa.string()), *(pa.array([seen[k][s] for s in names], pa.int64()) for k in (1, 0))],
-            names=["stem", "toxic", "clean"])
+            texts, held, _, stems = stems_of_texts(block.column("text"))
+            toxic = block.column("toxic").to_numpy()[texts] == 1
+            counts = [np.bincount(held[rows], minlength=len(stems)) for rows in (toxic, ~toxic)]
+            yield pa.RecordBatch.from_arrays([stems, *map(pa.array, counts)], names=["stem", "toxic", "clean"])
 
     return (examples.select("text", "toxic").mapInArrow(count, "stem string, toxic long, clean long")
             .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def known_stems(examples: DataFrame) -> tuple[list[str], np.ndarray]:
+def known_stems(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
     """All words that several examples hold and the beginnings that tell of toxicity, with their
     importance: the strength of the link with the label for telling ones, 1 for all others."""
     sizes = {r.toxic: r.n for r in examples.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -83,33 +102,18 @@ def known_stems(examples: DataFrame) -> tuple[list[str], np.ndarray]:
     found = (stem_counts(examples).where(a + b >= LEAST_HOLDERS)
              .select("stem", F.when(telling, F.sqrt(chi2)).otherwise(1.0).alias("importance"), telling.alias("telling"))
              .where(F.col("telling") | F.endswith("stem", F.lit(" "))).orderBy("stem").toArrow())
-    return found["stem"].to_pylist(), found["importance"].to_numpy()
+    return found["stem"].combine_chunks(), found["importance"].to_numpy()
 
 
-def ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each begin as many numbers as its size says, counting up from it."""
-    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-
-
-def describe(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
+def describe(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
     """The known stems of each document and how often each occurs."""
-    numbers = {s: i for i, s in enumerate(vocabulary)}
-
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = lru_cache(WORDS_KNOWN)(lambda word: [numbers[s] for s in stems(word) if s in numbers])
         for block in text_blocks(batches):
-            codes, starts, words = split_words(pc.utf8_lower(block.column("text")))
-            held = [known(w) for w in words.to_pylist()]
-            sizes = np.fromiter(map(len, held), np.int64, len(held))
-            flat = np.fromiter(chain.from_iterable(held), np.int64, sizes.sum())
-            begins, each = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
-            own = np.repeat(np.repeat(np.arange(block.num_rows), np.diff(starts)), each)
-            keys, times = np.unique(own * len(numbers) + flat[ranges(begins, each)], return_counts=True)
-            at = pa.array(np.searchsorted(keys, np.arange(block.num_rows + 1) * len(numbers)), pa.int32())
-            found = keys % max(len(numbers), 1)
+            texts, held, times, _ = stems_of_texts(block.column("text"), vocabulary)
+            at = pa.array(np.searchsorted(texts, np.arange(block.num_rows + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), block.column("text_hash"),
-                 *(pa.ListArray.from_arrays(at, pa.array(c.astype(np.int32))) for c in (found, times))],
+                 *(pa.ListArray.from_arrays(at, pa.array(c.astype(np.int32))) for c in (held, times))],
                 names=["doc_id", "text_hash", "stems", "times"])
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(find, TERMS)
@@ -149,22 +153,23 @@ class Examples:
         rows = np.repeat(np.arange(len(ids)), np.diff(starts))
 
         common = np.flatnonzero(np.bincount(terms, minlength=len(worth)) * COMMON > len(ids))
-        self.column = np.full(len(worth), -1)
+        self.column = np.full(len(worth), -1, np.int32)
         self.column[common] = np.arange(len(common))
         column = self.column[terms]
-        self.common = np.zeros((len(common), len(ids)))
+        # Every executor keeps a copy of the index, so it is held in short numbers.
+        self.common = np.zeros((len(common), len(ids)), np.float32)
         self.common[column[column >= 0], rows[column >= 0]] = weights[column >= 0]
 
         rare = np.flatnonzero(column < 0)
         rare = rare[np.lexsort((rows[rare], terms[rare]))]
-        self.rows, self.weights = rows[rare], weights[rare]
+        self.rows, self.weights = rows[rare].astype(np.int32), weights[rare].astype(np.float32)
         # Postings of one stem within one block of examples follow one another.
         self.blocks = -(-len(ids) // BLOCK)
-        keys, self.begins = np.unique(terms[rare] * self.blocks + self.rows // BLOCK, return_index=True)
-        self.sizes = np.diff(np.append(self.begins, len(rare)))
-        self.most = np.maximum.reduceat(self.weights, self.begins) if len(keys) else self.weights
-        self.block = keys % self.blocks
-        self.first = np.searchsorted(keys, np.arange(len(worth) + 1) * self.blocks)
+        keys, begins = np.unique(terms[rare] * self.blocks + self.rows // BLOCK, return_index=True)
+        self.most = np.maximum.reduceat(self.weights, begins) if len(keys) else self.weights
+        self.begins = np.append(begins, len(rare)).astype(np.int32)
+        self.block = (keys % self.blocks).astype(np.int32)
+        self.first = np.searchsorted(keys, np.arange(len(worth) + 1) * self.blocks).astype(np.int32)
         self.calibrate(starts, terms, times)
 
     def weigh(self, starts: np.ndarray, terms: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -175,13 +180,13 @@ class Examples:
     def nearest(self, starts: np.ndarray, terms: np.ndarray, times: np.ndarray, k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text the ``k`` examples of largest cosine above 0 and these cosines; ties go to
         the first."""
-        weights, column = self.weigh(starts, terms, times), self.column[terms]
+        weights, column, common = self.weigh(starts, terms, times), self.column[terms], self.common.astype(float)
         for at in range(0, len(starts) - 1, TEXTS_AT_ONCE):
             ends = starts[at:at + TEXTS_AT_ONCE + 1]
             here = np.flatnonzero(column[ends[0]:ends[-1]] >= 0) + ends[0]
-            texts = np.zeros((len(ends) - 1, len(self.common)))
+            texts = np.zeros((len(ends) - 1, len(common)))
             texts[np.searchsorted(ends, here, "right") - 1, column[here]] = weights[here]
-            for cosines, a, b in zip(texts @ self.common, ends[:-1], ends[1:], strict=True):
+            for cosines, a, b in zip(texts @ common, ends[:-1], ends[1:], strict=True):
                 rare = np.flatnonzero(column[a:b] < 0) + a
                 yield self.search(cosines, terms[rare], weights[rare], k)
 
@@ -196,8 +201,9 @@ class Examples:
 
         def add(chosen: np.ndarray) -> np.ndarray:
             some = chosen[block]
-            sizes = self.sizes[lists[some]]
-            postings = ranges(self.begins[lists[some]], sizes)
+            begins = self.begins[lists[some]]
+            sizes = self.begins[lists[some] + 1] - begins
+            postings = ranges(begins, sizes)
             gained = np.repeat(worth[some], sizes) * self.weights[postings]
             cosines[:] += np.bincount(self.rows[postings], gained, len(cosines))
             return cosines[np.repeat(chosen, BLOCK)[:len(cosines)]]
