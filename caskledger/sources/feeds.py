@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskledger.sources.tables import RAW_SCHEMAS
-from caskledger.sources.xml_records import CORRUPT, RECORD_FIELDS, RECORD_XSD, _xsd_reference
+from caskledger.sources.xml_records import (CORRUPT, RECORD_FIELDS, RECORD_XSD, parse_records,
+                                            record_is_valid)
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,9 @@ CUSTOMER_FOLDER = "customers"
 # Root element of each customer document; the repeated record element is "cliente".
 CUSTOMER_ROOTS = {"retail": "clientesMinoristas", "wholesale": "clientesMayoristas"}
 
+# The end tag of a record, and a pattern for the beginning of its start tag.
+RECORD_END, RECORD_START = "</cliente>", r"<cliente(?=[\s/>])"
+
 _NATIVE_CHARSETS = {"utf-8", "us-ascii", "iso-8859-1", "utf-16", "utf-16be", "utf-16le", "utf-32"}
 
 
@@ -78,23 +82,21 @@ def read_delimited(spark: SparkSession, path: str, feed: str,
                    fmt: FeedFormat | None = None) -> DataFrame:
     """Read a delimited feed with an all-text schema, then give columns their feed types.
 
-    In feeds without quotes the last field runs to the end of the line, so what follows a
-    surplus separator stays in it and is judged by the load instead of being lost.
+    The last field runs to the end of the line, so what follows a surplus separator stays in it, as
+    written, and is judged by the load instead of being lost.
     """
     fmt = fmt or FEED_FORMATS[feed]
     cols = RAW_SCHEMAS[feed]
     last = cols[-1][0]
     text_schema = ", ".join(f"`{c}` string" for c, _ in cols)
     reader = spark.read.options(**_options(spark, fmt))
-    if fmt.quote:
-        raw = reader.schema(text_schema).csv(path)
-    else:
-        # The reader counts fields only where it parses all of them.
-        raw = (reader.options(columnNameOfCorruptRecord=CORRUPT, columnPruning="false")
-               .schema(f"{text_schema}, `{CORRUPT}` string").csv(path))
-        fields = F.split(CORRUPT, re.escape(fmt.sep))
-        rest = F.array_join(F.slice(fields, len(cols), F.size(fields)), fmt.sep)
-        raw = raw.withColumn(last, F.when(F.size(fields) > len(cols), rest).otherwise(F.col(last)))
+    # The reader counts fields only where it parses all of them.
+    raw = (reader.options(columnNameOfCorruptRecord=CORRUPT, columnPruning="false")
+           .schema(f"{text_schema}, `{CORRUPT}` string").csv(path))
+    # A separator inside quotes does not count.
+    fields = F.split(CORRUPT, re.escape(fmt.sep) + (f"(?=(?:[^{fmt.quote}]*{fmt.quote}[^{fmt.quote}]*{fmt.quote})*[^{fmt.quote}]*$)" if fmt.quote else ""))
+    rest = F.array_join(F.slice(fields, len(cols), F.size(fields)), fmt.sep)
+    raw = raw.withColumn(last, F.when(F.size(fields) > len(cols), rest).otherwise(F.col(last)))
     if fmt.line_sep == "\r\n":
         raw = raw.withColumn(last, F.regexp_replace(last, "\r$", ""))
     return raw.select(*[(F.col(c) if t == "string" else F.col(c).try_cast(t)).alias(c)
@@ -134,25 +136,23 @@ def read_customer_documents(spark: SparkSession, paths: dict[str, str],
                             xsd_path: str = RECORD_XSD) -> DataFrame:
     """Read retail and wholesale customer XML documents, one row per record.
 
-    Each record is validated against the record schema while it is read;
-    ``valid`` is false for records that fail, whose raw text is kept in
-    ``record``.  Columns: record_id, feed, record, the six fields as text
-    (struct ``_x``) and ``valid`` — the shape the customer load takes.
+    Documents are read up to the end tag of each record, so any number of tasks share a large one,
+    and cut again at start tags: a record that is never closed is a row of its own and takes no
+    neighbour along.  Each record is then validated against the record schema; ``valid`` is false
+    for those that fail.  Columns: record_id, feed, record (its text), the six fields as text
+    (struct ``_x``) and ``valid``, the shape the customer load takes.
     """
-    schema = ", ".join(f"{f} string" for f in RECORD_FIELDS) + f", {CORRUPT} string"
-    frames = {}
-    for feed, path in paths.items():
-        frames[feed] = (spark.read.format("xml").option("rowTag", "cliente")
-                        .option("rowValidationXSDPath", _xsd_reference(spark, xsd_path))
-                        .option("mode", "PERMISSIVE")
-                        .option("columnNameOfCorruptRecord", CORRUPT)
-                        .schema(schema).load(path))
-    stacked = union_tagged(frames, "feed")
-    return stacked.select(
-        F.monotonically_increasing_id().alias("record_id"), "feed",
-        F.col(CORRUPT).alias("record"),
-        F.struct(*RECORD_FIELDS, CORRUPT).alias("_x"),
-        F.col(CORRUPT).isNull().alias("valid"))
+    frames = {feed: spark.read.option("lineSep", RECORD_END).text(path) for feed, path in paths.items()}
+    pieces = F.split("value", RECORD_START)
+    # What comes before the first start tag is no record.  The last one was cut at its end tag.
+    started = F.slice(pieces, 2, F.size(pieces))
+    cut = union_tagged(frames, "feed").select(
+        "feed", F.posexplode(started).alias("_at", "_text"), (F.size(pieces) - 2).alias("_last"))
+    record = F.concat(F.lit("<cliente"), F.when(F.col("_at") == F.col("_last"), F.concat("_text", F.lit(RECORD_END)))
+                      .otherwise(F.rtrim("_text")))
+    records = cut.select(F.monotonically_increasing_id().alias("record_id"), "feed", record.alias("record"))
+    parsed = records.withColumn("_x", parse_records(spark, "record", xsd_path))
+    return parsed.withColumn("valid", record_is_valid(F.col("_x")))
 
 
 def write_customer_records(records: DataFrame, folder: str, per_document: int = 10_000) -> None:

@@ -69,3 +69,32 @@ def test_customer_documents_round_trip(spark):
     from_docs, _ = dims.customer_load_parsed(back, regions)
     from_table, _ = dims.customer_load(spark, read_raw(spark, base, "customer_xml"), regions)
     assert diff_frames(from_docs.toPandas(), from_table.toPandas()) is None
+
+
+def test_surplus_fields_of_quoted_lines_stay(spark):
+    path = tempfile.mkdtemp(prefix="days-") + "/holidays.csv"
+    # Invented rows; the second has a field too many, the third a comma inside quotes.
+    with open(path, "w") as f:
+        f.write('"DATE","HOLIDAY"\n"2008-01-01","New Year"\n"2008-05-01","Labour Day","moved"\n"2008-12-25","Christmas, first day"\n')
+    last = read_delimited(spark, path, "holiday_list").columns[-1]
+    assert [r[last] for r in read_delimited(spark, path, "holiday_list").collect()] == [
+        "New Year", '"Labour Day","moved"', "Christmas, first day"]
+
+
+def test_unclosed_record_takes_no_neighbour_along(spark, tmp_path):
+    # Invented customers; the second and the last are never closed.
+    def record(i, end="</cliente>"):
+        return (f"<cliente><CUSTOMER_ID>{i}</CUSTOMER_ID><FULL_NAME>Name {i}</FULL_NAME><BIRTH_DATE>1980-01-0{i}</BIRTH_DATE>"
+                f"<CITY>Salta</CITY><STATE>Salta</STATE><ZIPCODE>4400</ZIPCODE>{end}")
+
+    text = "\n".join(["<clientesMinoristas>", record(1), record(2, ""), record(3), record(4), record(5, ""), "</clientesMinoristas>"])
+    (tmp_path / "retail.xml").write_text(text)
+    found = read_customer_documents(spark, {"retail": str(tmp_path / "retail.xml")})
+    assert [(r.valid, f"Name {i}" in r.record) for i, r in enumerate(found.orderBy("record_id").collect(), 1)] == [
+        (True, True), (False, True), (True, True), (True, True), (False, True)]
+    stored = [(r.record_id, r.feed, r.record) for r in found.collect()]
+    regions = spark.createDataFrame([(4400,)], "zip_code int")
+    counts = [[t.count() for t in load] for load in (
+        dims.customer_load_parsed(found, regions),
+        dims.customer_load(spark, spark.createDataFrame(stored, "record_id long, feed string, record string"), regions))]
+    assert counts == [[3, 2], [3, 2]]

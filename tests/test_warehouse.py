@@ -255,3 +255,34 @@ def test_constraint_report_finds_each_kind_of_violation(spark, tmp_path):
     assert {k: n - clean[k] for k, n in found.items() if n != clean[k]} == {
         ("dim_date", "unique", "date"): 2, ("dim_date", "not_null", "day_name"): 1, ("dim_region", "primary_key", "zip_code"): 2,
         ("stock", "primary_key", "stock_id"): 3, ("stock", "not_null", "stock_id"): 3, ("stock", "foreign_key", "product_id"): 3}
+
+
+@pytest.mark.parametrize("late_rows", [90, 3])
+def test_late_prices_settle_what_they_change(spark, tmp_path, late_rows):
+    """The tables equal a settlement with all prices, and the notes what differs from one without
+    the late ones."""
+    base = data_dir("odd")
+    tables = [read_raw(spark, base, n) for n in ("invoices", "invoice_lines", "price_history", "discount_rules")]
+    ids = sorted({r.price_id for r in tables[2].collect() if r.price_id is not None})[-late_rows:]
+    late = F.coalesce(F.col("price_id").isin(ids), F.lit(False))
+    old = {r.invoice_id: r for r in Settlement(*tables[:2], tables[2].where(~late), tables[3]).settled.collect()}
+    full = Settlement(*tables)
+    new = {r.invoice_id: r for r in full.settled.collect()}
+
+    def changed(r):
+        was = old.get(r.invoice_id)
+        return was is None or was.discount_id != r.discount_id or abs(was.total_amount - r.total_amount) >= 0.005
+
+    notes = {r.invoice_id: r for r in warehouse.resettle_late_prices(spark, base, late_rows, str(tmp_path)).collect()}
+    assert notes.keys() == {i for i, r in new.items() if i is not None and changed(r)}
+    for i, r in notes.items():
+        owed = old[i].total_amount if i in old else 0
+        assert r.adjustment == pytest.approx(new[i].total_amount - owed) and r.new_discount_id == new[i].discount_id
+
+    inc = warehouse.IncrementalSettlement(spark, str(tmp_path), tables[2].where(~late), tables[3])
+    live = inc.ts.live()
+    assert not inc.reprice(2, tables[2].where(late)) and inc.ts.live() == live
+    keyed = full.settled.where("invoice_id IS NOT NULL")
+    assert diff_frames(inc.settled().select(*keyed.columns).toPandas(), keyed.toPandas()) is None
+    lines = full.kept_line_rows.where("invoice_id IS NOT NULL")
+    assert diff_frames(inc.settled_lines().select(*lines.columns).toPandas(), lines.toPandas()) is None
