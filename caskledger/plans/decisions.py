@@ -6,6 +6,7 @@ joined to them, so that later steps work on small tables, whatever the number of
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -126,3 +127,31 @@ def stock_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     groups = Settlement.from_tables(spark, base_dir, with_rules=False).kept_priced_groups
     sales = groups.groupBy("product_id", F.col("invoice_date").alias("day")).agg(F.sum("qty").alias("sold"))
     return explain_stock(accepted_stock_rows(spark, base_dir), sales)
+
+
+# -------------------------------------------------------------------- forecast
+def forecast_sales(sales: DataFrame, first_month: datetime.date) -> DataFrame:
+    """Forecast each product's quantity in the twelve months from ``first_month`` on.
+
+    ``sales`` are (product_id, month, quantity), one row for each month.  A product is expected to sell
+    what it sold in the twelve months before, dealt over the year as all products together were: single
+    products sell too unevenly to tell seasons from chance.  Later sales only give ``actual``.
+    """
+    first = F.lit(first_month)
+    past = sales.where(F.col("month") < first)
+    year = F.when(F.col("month") >= F.add_months(first, -12), F.col("quantity")).otherwise(0)
+    months = F.explode(F.sequence(first, F.add_months(first, 11), F.expr("interval 1 month"))).alias("month")
+    products = past.groupBy("product_id").agg(F.sum(year).alias("year")).select("product_id", "year", months)
+    seasons = (past.groupBy(F.month("month").alias("season")).agg(F.sum(year).alias("sold"))
+               .withColumn("share", F.try_divide("sold", F.sum("sold").over(Window.partitionBy(F.lit(0))))))
+    return (products.join(F.broadcast(seasons), F.month("month") == F.col("season"), "left")
+            .join(sales, ["product_id", "month"], "left")
+            .select("product_id", "month", (F.coalesce("year", F.lit(0)) * F.coalesce("share", F.lit(1 / 12))).alias("forecast"),
+                    F.coalesce("quantity", F.lit(0)).alias("actual")))
+
+
+def forecast_demand(spark: SparkSession, base_dir: str, first_month: datetime.date = datetime.date(2009, 1, 1)) -> DataFrame:
+    """Forecast quantities of every product for a year, beside what was sold."""
+    groups = Settlement.from_tables(spark, base_dir, with_rules=False).kept_priced_groups
+    month = F.trunc("invoice_date", "month").alias("month")
+    return forecast_sales(groups.groupBy("product_id", month).agg(F.coalesce(F.sum("qty"), F.lit(0)).alias("quantity")), first_month)

@@ -93,3 +93,14 @@ def test_stock_reconciliation(spark, base, settled):
             sold = sum(q for p, d, q in settled[1] if p == product and before < d <= day)
             expected.add((product, day, new, before, old, sold, new - old + sold))
     assert expected and {tuple(r) for r in decisions.stock_reconciliation(spark, base).collect()} == expected
+
+
+def test_forecast_sales(spark):
+    # Made-up sales: product 1 sold 30 in the year before, product 2 long ago, product 3 only afterwards.
+    day = datetime.date
+    rows = [(1, day(2008, 1, 1), 20), (1, day(2008, 7, 1), 10), (1, day(2009, 7, 1), 4), (2, day(2007, 5, 1), 9), (3, day(2009, 2, 1), 5)]
+    sales = spark.createDataFrame(rows, "product_id long, month date, quantity long")
+    found = {(r.product_id, r.month): (r.forecast, r.actual) for r in decisions.forecast_sales(sales, day(2009, 1, 1)).collect()}
+    expected = {(p, day(2009, m, 1)): (0, 0) for p in (1, 2) for m in range(1, 13)}
+    expected |= {(1, day(2009, 1, 1)): (20, 0), (1, day(2009, 7, 1)): (10, 4)}
+    assert found == {k: pytest.approx(v) for k, v in expected.items()}
