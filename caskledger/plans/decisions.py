@@ -146,7 +146,7 @@ def forecast_sales(sales: DataFrame, first_month: datetime.date) -> DataFrame:
                .withColumn("share", F.try_divide("sold", F.sum("sold").over(Window.partitionBy(F.lit(0))))))
     return (products.join(F.broadcast(seasons), F.month("month") == F.col("season"), "left")
             .join(sales, ["product_id", "month"], "left")
-            .select("product_id", "month", (F.coalesce("year", F.lit(0)) * F.coalesce("share", F.lit(1 / 12))).alias("forecast"),
+            .select("product_id", "month", (F.coalesce("year", F.lit(0)) * F.coalesce("share", F.lit(0.0))).alias("forecast"),
                     F.coalesce("quantity", F.lit(0)).alias("actual")))
 
 
