@@ -72,30 +72,29 @@ def suspected_double_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ missing numbers
-def number_gaps(used: DataFrame, named: DataFrame, number: str, width: int = 1_000_000) -> DataFrame:
+def number_gaps(used: DataFrame, named: DataFrame, number: str, width: int = 100_000) -> DataFrame:
     """Runs of missing numbers between the lowest and the highest one in ``used``, with the rows of
     ``named`` that name a missing number.
 
-    Neighbours are found in blocks of ``width`` numbers; only the ends of each block are compared
-    across blocks, so no task sorts all numbers.
+    Each number looks back to the one in use before it, in blocks of ``width`` numbers; only the
+    highest of each block is handed on to later blocks, so no task sorts all numbers.
     """
-    block = F.floor(F.col(number) / width)
-    rows = (used.select(number, F.lit(True).alias("_used"), F.lit(0).cast("long").alias("_rows")).distinct()
-            .unionByName(named.groupBy(number).agg(F.count(F.lit(1)).alias("_rows")).withColumn("_used", F.lit(False)))
-            .where(F.col(number).isNotNull())
-            .groupBy(number).agg(F.max("_used").alias("_used"), F.sum("_rows").alias("_rows")).withColumn("_block", block))
+    rows = (used.select(number, F.lit(True).alias("_used"), F.lit(0).cast("long").alias("_rows"))
+            .unionByName(named.select(number, F.lit(False).alias("_used"), F.lit(1).cast("long").alias("_rows")))
+            .where(F.col(number).isNotNull()).groupBy(number).agg(F.max("_used").alias("_used"), F.sum("_rows").alias("_rows"))
+            .withColumn("_block", F.floor(F.col(number) / width)))
     in_use = F.when(F.col("_used"), F.col(number))
-    ends = rows.groupBy("_block").agg(F.min(in_use).alias("_low"), F.max(in_use).alias("_high"))
-    blocks = Window.orderBy("_block")
-    ends = ends.select(
-        "_block", F.last("_high", ignorenulls=True).over(blocks.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-        F.first("_low", ignorenulls=True).over(blocks.rowsBetween(1, Window.unboundedFollowing)).alias("_after"))
-    inside = Window.partitionBy("_block").orderBy(number)
+    before = (Window.unboundedPreceding, -1)
+    ends = rows.groupBy("_block").agg(F.max(in_use).alias("_high")).select(
+        "_block", F.last("_high", ignorenulls=True).over(Window.orderBy("_block").rowsBetween(*before)).alias("_before"))
+    inside = Window.partitionBy("_block").orderBy(number).rowsBetween(*before)
     placed = rows.join(ends, "_block").select(
-        "_used", "_rows", F.coalesce(F.last(in_use, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0)), "_before").alias("_last"),
-        F.coalesce(F.first(in_use, ignorenulls=True).over(inside.rowsBetween(1, Window.unboundedFollowing)), "_after").alias("_next"))
-    return (placed.where(F.col("_next") > F.col("_last") + 1).groupBy("_last", "_next")
-            .agg(F.sum(F.when(~F.col("_used"), F.col("_rows")).otherwise(0)).alias("line_rows"))
+        in_use.alias("_next"), F.when(~F.col("_used"), F.col("_rows")).alias("_rows"),
+        F.coalesce(F.last(in_use, ignorenulls=True).over(inside), "_before").alias("_last"))
+    # One number in use follows each other one, except the highest.
+    return (placed.where(F.col("_next").isNull() | (F.col("_next") > F.col("_last") + 1)).groupBy("_last")
+            .agg(F.max("_next").alias("_next"), F.coalesce(F.sum("_rows"), F.lit(0)).alias("line_rows"))
+            .where(F.col("_last").isNotNull() & F.col("_next").isNotNull())
             .select((F.col("_last") + 1).alias("first_missing"), (F.col("_next") - 1).alias("last_missing"),
                     (F.col("_next") - F.col("_last") - 1).alias("missing_numbers"), "line_rows"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import random
+import time
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -71,6 +72,15 @@ def test_number_gaps(spark):
     assert found == wanted
 
 
+def test_number_gaps_are_found_in_one_pass_over_a_block(spark):
+    used = spark.range(0, 400_000).where("id % 1000 != 7").toDF("n")
+    started = time.monotonic()
+    found = audits.number_gaps(used, spark.range(0, 400_000, 2).toDF("n"), "n", width=1_000_000).agg({"missing_numbers": "sum", "line_rows": "sum"}).first()
+    assert sorted(found) == [0, 400]
+    # Comparing each number with all that follow it takes minutes.
+    assert time.monotonic() - started < 30
+
+
 def test_revenue_restatements(spark, base):
     totals = defaultdict(list)
     for r in Settlement.from_tables(spark, base).settled_arrivals.collect():
