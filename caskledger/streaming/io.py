@@ -11,20 +11,25 @@ from caskledger.sources.sinks import TableSet
 from caskledger.sources.tables import conform, schema_ddl, table_path
 
 
+#: Bytes of new files that one micro-batch takes.  Every batch costs several jobs and a commit of
+#: the state, so small files are taken together; one larger than this is a batch of its own.
+BATCH_BYTES = 1 << 30
+
+
 def read_stream(spark: SparkSession, base_dir: str, name: str,
-                files_per_trigger: int = 1) -> DataFrame:
+                batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The raw table ``name`` of ``base_dir`` as a stream of new files.
 
     The table is either a folder of Parquet files that keeps receiving new
-    ones, or a single Parquet file; each trigger takes up to
-    ``files_per_trigger`` files not seen before.
+    ones, or a single Parquet file; each trigger takes files not seen before
+    up to ``batch_bytes``, at least one.
     """
     path = table_path(base_dir, name)
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
     reader = (spark.readStream.schema(schema_ddl(name))
-              .option("maxFilesPerTrigger", str(files_per_trigger)))
+              .option("maxBytesPerTrigger", str(batch_bytes)))
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         raw = reader.parquet(path)
     else:
@@ -57,10 +62,7 @@ class UpdateLog:
         runs = self.ts.runs_with("updates")
         if not runs:
             return self.spark.createDataFrame([], schema)
-        frames = [self.ts.read(r, "updates") for r in runs]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
+        out = self.spark.read.parquet(*[self.ts.path_of(r, "updates") for r in runs])
         latest = F.max("_batch_id").over(Window.partitionBy(*self.keys))
         return (out.withColumn("_latest", latest).where(F.col("_batch_id") == F.col("_latest"))
                 .drop("_batch_id", "_latest"))

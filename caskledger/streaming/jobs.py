@@ -4,7 +4,7 @@ processed (``availableNow``), then returns the final result as a DataFrame.
 Pass ``root`` to keep the checkpoints and outputs in a known folder: a
 second call with the same root resumes from the checkpoint instead of
 starting over.  Without it a fresh folder in the shared checkpoint location
-is used.
+is used.  ``batch_bytes`` bounds what a micro-batch takes of each input.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from caskledger.plans.settlement import LINE_COLUMNS
 from caskledger.plans.warehouse import IncrementalSettlement
 from caskledger.session import scratch_path
 from caskledger.sources.tables import RAW_SCHEMAS, read_raw
-from caskledger.streaming.io import UpdateLog, read_stream
+from caskledger.streaming.io import BATCH_BYTES, UpdateLog, read_stream
 
 
 def _root(spark: SparkSession, name: str, root: str | None) -> str:
@@ -33,7 +33,8 @@ def _run(query_builder, checkpoint: str) -> None:
         raise q.exception()
 
 
-def stream_invoice_intake(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+def stream_invoice_intake(spark: SparkSession, base_dir: str, root: str | None = None,
+                          batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Header rows and newly seen invoices per arrival day.
 
     Two stateful aggregations run on the header stream: rows per arrival
@@ -41,7 +42,7 @@ def stream_invoice_intake(spark: SparkSession, base_dir: str, root: str | None =
     groups a batch changed (update mode) into update logs.
     """
     root = _root(spark, "intake", root)
-    heads = read_stream(spark, base_dir, "invoices")
+    heads = read_stream(spark, base_dir, "invoices", batch_bytes)
     per_day = heads.groupBy(F.to_date("received_at").alias("received_day")).agg(
         F.count(F.lit(1)).alias("header_rows"))
     days = UpdateLog(spark, f"{root}/days", ["received_day"])
@@ -59,7 +60,8 @@ def stream_invoice_intake(spark: SparkSession, base_dir: str, root: str | None =
         "received_day", "header_rows", F.coalesce("new_invoices", F.lit(0)).alias("new_invoices"))
 
 
-def stream_dedupe_invoices(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+def stream_dedupe_invoices(spark: SparkSession, base_dir: str, root: str | None = None,
+                           batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Distinct header rows of the stream, written to a Parquet table.
 
     ``dropDuplicates`` keeps every row seen in the state store (use the
@@ -68,17 +70,18 @@ def stream_dedupe_invoices(spark: SparkSession, base_dir: str, root: str | None
     """
     root = _root(spark, "dedupe", root)
     cols = [c for c, _ in RAW_SCHEMAS["invoices"]]
-    heads = read_stream(spark, base_dir, "invoices").dropDuplicates(cols)
+    heads = read_stream(spark, base_dir, "invoices", batch_bytes).dropDuplicates(cols)
     _run(heads.writeStream.outputMode("append").format("parquet")
          .option("path", f"{root}/headers"), f"{root}/checkpoints/headers")
     return spark.read.schema(", ".join(f"{c} {t}" for c, t in RAW_SCHEMAS["invoices"])) \
         .parquet(f"{root}/headers")
 
 
-def stream_stock_hourly(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+def stream_stock_hourly(spark: SparkSession, base_dir: str, root: str | None = None,
+                        batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Hourly reading counts and quantity per product from the stock stream."""
     root = _root(spark, "stock", root)
-    feed = read_stream(spark, base_dir, "stock_feed")
+    feed = read_stream(spark, base_dir, "stock_feed", batch_bytes)
     good = stock_checked(feed, read_raw(spark, base_dir, "beverages")).where(
         F.col("_reason").isNull())
     # Subtracting keeps the wall clock; truncating would go through the session's time zone.
@@ -94,12 +97,12 @@ def stream_stock_hourly(spark: SparkSession, base_dir: str, root: str | None = N
         "readings", "quantity_sum")
 
 
-def _settle_stream(spark: SparkSession, base_dir: str, root: str) -> IncrementalSettlement:
+def _settle_stream(spark: SparkSession, base_dir: str, root: str, batch_bytes: int) -> IncrementalSettlement:
     header_cols = [c for c, _ in RAW_SCHEMAS["invoices"]]
-    heads = read_stream(spark, base_dir, "invoices").select(
+    heads = read_stream(spark, base_dir, "invoices", batch_bytes).select(
         F.lit("header").alias("kind"), *header_cols,
         F.lit(None).cast("bigint").alias("product_id"), F.lit(None).cast("int").alias("quantity"))
-    lines = read_stream(spark, base_dir, "invoice_lines").select(
+    lines = read_stream(spark, base_dir, "invoice_lines", batch_bytes).select(
         F.lit("line").alias("kind"), "invoice_id",
         *[F.lit(None).cast(t).alias(c) for c, t in RAW_SCHEMAS["invoices"] if c != "invoice_id"],
         "product_id", "quantity")
@@ -117,7 +120,8 @@ def _settle_stream(spark: SparkSession, base_dir: str, root: str) -> Incremental
     return inc
 
 
-def stream_settle_invoices(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+def stream_settle_invoices(spark: SparkSession, base_dir: str, root: str | None = None,
+                           batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Settle invoices as headers and lines arrive, upserting by invoice_id.
 
     Every micro-batch lands in an inbox and the invoices it touches are
@@ -125,12 +129,13 @@ def stream_settle_invoices(spark: SparkSession, base_dir: str, root: str | None
     are included; see :class:`IncrementalSettlement`.
     """
     root = _root(spark, "settle", root)
-    return _settle_stream(spark, base_dir, root).settled()
+    return _settle_stream(spark, base_dir, root, batch_bytes).settled()
 
 
-def stream_daily_sales(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, base_dir: str, root: str | None = None,
+                       batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Settled invoices and payable totals per invoice date, kept current by the settle stream."""
     root = _root(spark, "daily", root)
-    settled = _settle_stream(spark, base_dir, root).settled()
+    settled = _settle_stream(spark, base_dir, root, batch_bytes).settled()
     return settled.groupBy("invoice_date").agg(
         F.count(F.lit(1)).alias("invoices"), F.sum("total_amount").alias("total_amount"))

@@ -93,10 +93,10 @@ def test_streams_over_many_out_of_order_batches(spark):
             f"{folder}/invoice_lines.parquet")
     for t in ("price_history", "discount_rules"):
         read_raw(spark, src, t).write.parquet(f"{folder}/{t}.parquet")
-    got = streaming.stream_settle_invoices(spark, folder).toPandas()
+    got = streaming.stream_settle_invoices(spark, folder, batch_bytes=1).toPandas()
     want = Settlement.from_tables(spark, src).settled.toPandas()
     assert diff_frames(got, want) is None
-    intake = streaming.stream_invoice_intake(spark, folder).toPandas()
+    intake = streaming.stream_invoice_intake(spark, folder, batch_bytes=1).toPandas()
     assert int(intake.header_rows.sum()) == heads.count()
     firsts = heads.groupBy("invoice_id").agg(F.min("received_at").alias("f")).groupBy(
         F.to_date("f").alias("received_day")).count().toPandas()
@@ -104,6 +104,16 @@ def test_streams_over_many_out_of_order_batches(spark):
     assert (merged.new_invoices == merged["count"]).all()
 
 
+def test_small_files_are_streamed_together(spark, small, tmp_path):
+    from caskledger.sources.tables import read_raw
+
+    heads = read_raw(spark, small, "invoices")
+    heads.repartition(6).write.parquet(f"{tmp_path}/invoices.parquet")
+    got = streaming.stream_dedupe_invoices(spark, str(tmp_path), root=f"{tmp_path}/run")
+    assert got.count() == heads.distinct().count()
+    assert [p.name for p in (tmp_path / "run/checkpoints/headers/commits").iterdir() if p.name.isdigit()] == ["0"]
+
+
 def test_stream_stock_hourly_equals_batch(spark):
     from pyspark.sql import functions as F
 
