@@ -4,16 +4,27 @@ and stock levels."""
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caskledger.operators.broadcast import broadcast_if_small
 from caskledger.operators.carry import carry_forward
 from caskledger.plans.dimensions import CALENDAR_END, CALENDAR_START, accepted_stock_rows
 from caskledger.plans.settlement import Settlement, settled_tables
+from caskledger.session import scratch_path
+from caskledger.sources.sinks import TableSet
 from caskledger.sources.tables import read_raw
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back."""
+    tables = TableSet(df.sparkSession, scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}"))
+    tables.write("only", name, df)
+    return tables.read("only", name)
+
+
 # ------------------------------------------------------------------ baskets
 def pair_counts(baskets: DataFrame, basket: str, item: str, part: int = 1000) -> DataFrame:
     """How many baskets hold each pair of items (item_a < item_b).
@@ -50,24 +61,27 @@ def suspected_double_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Settled invoices that repeat an earlier number's customer, date and complete lines.
 
     Each invoice gets a digest of its lines that does not depend on their order.  Invoices that
-    agree in it are then compared line by line with the lowest number among them.
+    agree in it are then compared line by line with the lowest number among them; only these
+    few invoices' lines are fetched.
     """
     invoices, rows = settled_tables(spark, base_dir)
-    lines = rows.groupBy("invoice_id", "product_id", "quantity").agg(F.count(F.lit(1)).alias("copies"))
-    digests = lines.groupBy("invoice_id").agg(
-        F.sum("copies").alias("lines"), F.count(F.lit(1)).alias("kinds"),
-        *[F.bit_xor(F.xxhash64(F.lit(i), "product_id", "quantity", "copies")).alias(f"digest{i}") for i in (0, 1)])
-    alike = Window.partitionBy("customer_id", "invoice_date", "lines", "kinds", "digest0", "digest1")
-    repeats = (invoices.select("invoice_id", "customer_id", "invoice_date", "total_amount").join(digests, "invoice_id")
-               .withColumn("first_invoice_id", F.min("invoice_id").over(alike)).where("invoice_id > first_invoice_id"))
-
-    ours = repeats.select("invoice_id", "first_invoice_id", "kinds").join(lines, "invoice_id")
-    theirs = lines.select(F.col("invoice_id").alias("of"), F.col("product_id").alias("p"), F.col("quantity").alias("q"), F.col("copies").alias("c"))
-    same = ((F.col("first_invoice_id") == F.col("of")) & (F.col("product_id") == F.col("p"))
+    # Sums of 32-bit hashes count copies and can't overflow; three of them tell 2**96 sets of lines apart.
+    digests = rows.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("lines"), *[
+        F.sum(F.xxhash64(F.lit(i), "product_id", "quantity").bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"digest{i}") for i in range(3)])
+    key = ["customer_id", "invoice_date", "lines", "digest0", "digest1", "digest2"]
+    alike = (invoices.select("invoice_id", "customer_id", "invoice_date").join(digests, "invoice_id")
+             .withColumn("first_invoice_id", F.min("invoice_id").over(Window.partitionBy(*key))).where("invoice_id > first_invoice_id"))
+    repeats = written(alike.select("invoice_id", "first_invoice_id", "lines"), "repeats")
+
+    some = repeats.select("invoice_id").union(repeats.select("first_invoice_id")).distinct()
+    lines = (rows.join(broadcast_if_small(some) or some, "invoice_id", "left_semi")
+             .groupBy("invoice_id", "product_id", "quantity").agg(F.count(F.lit(1)).alias("copies")))
+    theirs = lines.toDF("of", "p", "q", "c")
+    same = ((F.col("first_invoice_id") == F.col("of")) & F.col("product_id").eqNullSafe(F.col("p"))
             & F.col("quantity").eqNullSafe(F.col("q")) & (F.col("copies") == F.col("c")))
-    confirmed = (ours.join(theirs, same).groupBy("invoice_id", "kinds").agg(F.count(F.lit(1)).alias("found"))
-                 .where("found = kinds").select("invoice_id"))
-    return repeats.join(confirmed, "invoice_id", "left_semi").select(
+    confirmed = written(repeats.join(lines, "invoice_id").join(theirs, same).groupBy("invoice_id", "first_invoice_id", "lines")
+                        .agg(F.sum("copies").alias("found")).where("found = lines").drop("found"), "doubles")
+    return invoices.join(broadcast_if_small(confirmed) or confirmed, "invoice_id").select(
         "invoice_id", "first_invoice_id", "customer_id", "invoice_date", "lines", "total_amount")
 
 
