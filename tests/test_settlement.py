@@ -4,6 +4,7 @@ the generated tables.  All rows below are invented for the test."""
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
 from conftest import data_dir
@@ -11,6 +12,7 @@ from frames import diff_frames
 from pyspark.sql import functions as F
 
 from caskledger.plans.settlement import Settlement
+from caskledger.session import bounded_tasks
 from caskledger.sources.tables import read_raw
 
 D = datetime.date
@@ -122,3 +124,18 @@ def test_written_settlement_matches_plan_and_reruns_unchanged(spark):
                        st.settled_lines().toPandas()) is None
     ts2, run_id2 = write_settlement(spark, base, root)
     assert run_id2 == run_id and ts2.current() == run_id
+
+
+def test_lines_are_shuffled_by_invoice_only(spark):
+    summary = Settlement.from_tables(spark, data_dir("odd"), with_rules=False).summary
+    dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", summary._jdf.queryExecution().executedPlan().toString())
+    assert [re.sub(r"#\d+L?", "", d) for d in dealt if "invoice_id" in d] == ["invoice_id", "invoice_id"]
+
+
+def test_large_writes_have_bounded_tasks(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    with pytest.raises(ValueError), bounded_tasks(spark):
+        assert spark.conf.get(size) == "8388608b"
+        raise ValueError("the settings come back after a failure too")
+    assert spark.conf.get(size) == before
