@@ -56,7 +56,7 @@ def sales_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each surviving invoice line with header, customer, region, product,
     employee and calendar attributes; a missing dimension row leaves nulls.
 
-    Surviving lines meet their settled header in one shuffle on invoice_id,
+    Lines are shuffled once on invoice_id, for the amounts and to meet their settled header,
     take their as-of price sums from the broadcast price intervals, and get
     dense line ids in (invoice, product, quantity) order, the same ids the
     surviving-lines table carries.  Dimensions are joined last, each
@@ -65,7 +65,7 @@ def sales_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     st = Settlement.from_tables(spark, base_dir)
     head = st.settled.select("invoice_id", "invoice_date", "discount_id", "customer_id",
                              "employee_id")
-    j = st.lines.join(head, "invoice_id", "inner")
+    j = st.dealt_lines.join(head, "invoice_id", "inner")
     priced = st.price_sums.select("product_id", "effective_date", "valid_to", "price_sum")
     j = join_asof(j, priced, "product_id", "invoice_date", "effective_date", how="left",
                   small=st.prices_small)

@@ -117,13 +117,18 @@ class Settlement:
         """One row per invoice number whose header rows are all identical."""
         return single_version_rows(self.invoices, "invoice_id")
 
+    @cached_property
+    def dealt_lines(self) -> DataFrame:
+        """Lines dealt by invoice.  All steps of a query that use them share one shuffle."""
+        return self.lines.repartition("invoice_id")
+
     @cached_property
     def line_groups(self) -> DataFrame:
         """Lines aggregated per (invoice, product): quantity sum and row count.
 
         They are dealt by invoice alone, which the join with the headers then reuses.
         """
-        return (self.lines.repartition("invoice_id").groupBy("invoice_id", "product_id")
+        return (self.dealt_lines.groupBy("invoice_id", "product_id")
                 .agg(F.sum("quantity").alias("qty"),
                      F.count(F.lit(1)).alias("line_rows")))
 

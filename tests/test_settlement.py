@@ -132,6 +132,14 @@ def test_lines_are_shuffled_by_invoice_only(spark):
     assert [re.sub(r"#\d+L?", "", d) for d in dealt if "invoice_id" in d] == ["invoice_id", "invoice_id"]
 
 
+def test_lines_and_their_amounts_share_a_shuffle(spark):
+    st = Settlement.from_tables(spark, data_dir("odd"))
+    lines = st.dealt_lines.join(st.settled.select("invoice_id"), "invoice_id")
+    lines.collect()
+    plan = lines._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len([x for x in plan.splitlines() if "REPARTITION_BY_COL" in x and "Reused" not in x]) == 1
+
+
 def test_large_writes_have_bounded_tasks(spark):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(size)
