@@ -29,15 +29,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def pair_counts(baskets: DataFrame, basket: str, item: str, part: int = 1000) -> DataFrame:
     """How many baskets hold each pair of items (item_a < item_b).
 
-    ``baskets`` has distinct (basket, item) rows.  The pairs of one basket are made in parts of up
-    to ``part`` first items, so a huge basket spreads over tasks, and are counted before the shuffle.
+    ``baskets`` has distinct (basket, item) rows.  They are dealt by basket once, and a basket makes
+    its pairs where it lies.  One of more than ``part`` items is dealt again, in parts of up to
+    ``part`` first items, so that it spreads over tasks.  Pairs are counted before the shuffle.
     """
-    sizes = baskets.groupBy(basket).agg(F.count(F.lit(1)).alias("_size"))
-    parted = baskets.join(sizes, basket).withColumn("_parts", F.expr(f"(_size - 1) DIV {part} + 1")).where("_size > 1")
+    held = baskets.groupBy(basket).agg(F.collect_list(item).alias("_items"))
+    firsts = held.where(F.size("_items").between(2, part)).select("_items", F.explode("_items").alias("item_a"))
+    near = firsts.select("item_a", F.explode(F.filter("_items", lambda x: x > F.col("item_a"))).alias("item_b"))
+
+    parted = held.where(F.size("_items") > part).select(
+        basket, F.expr(f"(size(_items) - 1) DIV {part} + 1").alias("_parts"), F.explode("_items").alias(item))
     first = parted.select(basket, F.col(item).alias("item_a"), F.pmod(F.xxhash64(item), F.col("_parts")).alias("_part"))
     second = parted.select(basket, F.col(item).alias("item_b"), F.explode(F.expr("sequence(0L, _parts - 1)")).alias("_part"))
-    return (first.join(second, [basket, "_part"]).where("item_a < item_b")
-            .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets")))
+    spread = first.join(second, [basket, "_part"]).where("item_a < item_b").select("item_a", "item_b")
+    return near.unionByName(spread).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
 
 
 def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,7 +52,9 @@ def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     meet as often as they would by chance.
     """
     invoices, lines = settled_tables(spark, base_dir)
-    held = lines.where("quantity > 0").select("invoice_id", "product_id").distinct()
+    # Dealt by invoice before copies go, so that counts and pairs share this shuffle.
+    held = (lines.where("quantity > 0 AND invoice_id IS NOT NULL AND product_id IS NOT NULL")
+            .select("invoice_id", "product_id").repartition("invoice_id").distinct())
     alone = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     a, b = alone.toDF("product_a", "baskets_a"), alone.toDF("product_b", "baskets_b")
     pairs = pair_counts(held, "invoice_id", "product_id").toDF("product_a", "product_b", "baskets")

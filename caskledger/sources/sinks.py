@@ -106,7 +106,7 @@ class TableSet:
             return False
         attempt = f"{self.version_path(run_id, table)}/attempt-{uuid.uuid4().hex}"
         with bounded_tasks(df.sparkSession):
-            df.write.mode("errorifexists").parquet(attempt)
+            df.write.mode("errorifexists").parquet(attempt, compression="zstd")
         return True
 
     def path_of(self, run_id: str, table: str) -> str:

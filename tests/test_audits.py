@@ -43,6 +43,15 @@ def test_pairs_of_a_huge_basket(spark):
     assert {(r.item_a, r.item_b): r.baskets for r in found} == {(a, b): 1 + ((a, b) == (3, 7)) for a, b in combinations(range(50), 2)}
 
 
+def test_baskets_are_dealt_once_for_their_pairs(spark):
+    rows = spark.createDataFrame([(b, i) for b in range(30) for i in range(b % 7)], "b long, i long")
+    pairs = audits.pair_counts(rows, "b", "i")
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    dealt = [x for x in plan.splitlines() if " Exchange hashpartitioning(b#" in x and "Reused" not in x]
+    assert len(dealt) == 1
+
+
 def test_suspected_double_invoices(spark, tmp_path):
     # Made-up invoices: 1, 4 and 9 are the same; the others differ in date, customer, copies or quantity.
     d, t = datetime.date(2008, 5, 1), datetime.datetime(2008, 5, 2)
