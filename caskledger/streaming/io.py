@@ -63,6 +63,8 @@ class UpdateLog:
         if not runs:
             return self.spark.createDataFrame([], schema)
         out = self.spark.read.parquet(*[self.ts.path_of(r, "updates") for r in runs])
+        if len(runs) == 1:  # a batch holds a key once, so all rows are the latest
+            return out.drop("_batch_id")
         latest = F.max("_batch_id").over(Window.partitionBy(*self.keys))
         return (out.withColumn("_latest", latest).where(F.col("_batch_id") == F.col("_latest"))
                 .drop("_batch_id", "_latest"))

@@ -15,6 +15,7 @@ from caskledger.operators.mutations import delete_cascade, update_from
 from caskledger.operators.topk import top_k_per_group
 from caskledger.plans.settlement import Settlement
 from caskledger.sources.tables import read_raw
+from caskledger.streaming.io import UpdateLog
 
 
 def test_dense_ids_are_stable_across_partitionings(spark):
@@ -162,3 +163,13 @@ def test_update_from_repeated_key_fails(spark):
     target = spark.createDataFrame([(1, 5)], "id int, amount int")
     with pytest.raises(ConstraintViolation):
         update_from(target, target.union(target), ["id"], {"amount": "amount"})
+
+
+def test_update_log_compares_batches_only_if_there_are_several(spark, tmp_path):
+    log = UpdateLog(spark, str(tmp_path), ["k"])
+    log.write_batch(spark.createDataFrame([(1, 5), (2, 6)], "k long, n long"), 0)
+    first = log.current("k long, n long")
+    assert "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, first.collect())) == [(1, 5), (2, 6)]
+    log.write_batch(spark.createDataFrame([(2, 7)], "k long, n long"), 1)
+    assert sorted(map(tuple, log.current("k long, n long").collect())) == [(1, 5), (2, 7)]
