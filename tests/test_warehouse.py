@@ -189,6 +189,29 @@ def test_late_batch_rewrites_only_its_blocks(spark, tmp_path):
     assert diff_frames(kept.drop("line_id").toPandas(), full.kept_line_rows.toPandas()) is None
 
 
+def test_new_invoices_lie_beside_the_others_of_their_block(spark, tmp_path, monkeypatch):
+    base = data_dir("sf0.001")
+    heads, lines = read_raw(spark, base, "invoices"), read_raw(spark, base, "invoice_lines")
+    job = warehouse.IncrementalSettlement(spark, str(tmp_path), read_raw(spark, base, "price_history"),
+                                          read_raw(spark, base, "discount_rules"))
+
+    def folders(batch):
+        part = F.col("invoice_id") % 3 == batch
+        assert job.apply(batch, heads.where(part), lines.where(part))
+        return [t.folders(job.run_id(batch)) for t in (job.headers, job.lines)]
+
+    first, second = folders(0), folders(1)
+    for old, new in zip(first, second):
+        assert old.keys() == new.keys() and all(new[b][:-1] == old[b] for b in old)
+    # A block in too many folders is written as one again.
+    monkeypatch.setattr("caskledger.sources.blocks.MOST_FOLDERS", 2)
+    assert all(len(f) == 1 for table in folders(2) for f in table.values())
+    full = Settlement.from_tables(spark, base)
+    assert diff_frames(job.settled().toPandas(), full.settled.toPandas()) is None
+    assert diff_frames(job.settled_lines().drop("line_id").toPandas(), full.kept_line_rows.toPandas()) is None
+    assert job.settled_lines().select("line_id").distinct().count() == full.kept_line_rows.count()
+
+
 LOADS = {"dim_region": (dimensions.load_regions, "rejected_regions"), "dim_product": (dimensions.load_products, None),
          "dim_employee": (dimensions.load_employees, "rejected_employees"),
          "dim_customer": (dimensions.load_customers, "rejected_customers"),
