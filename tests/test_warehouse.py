@@ -212,6 +212,20 @@ def test_new_invoices_lie_beside_the_others_of_their_block(spark, tmp_path, monk
     assert job.settled_lines().select("line_id").distinct().count() == full.kept_line_rows.count()
 
 
+def test_lines_dealt_by_the_caller_settle_with_those_that_came_before(spark, tmp_path):
+    base = data_dir("sf0.001")
+    heads, lines = read_raw(spark, base, "invoices"), read_raw(spark, base, "invoice_lines")
+    job = warehouse.IncrementalSettlement(spark, str(tmp_path), read_raw(spark, base, "price_history"),
+                                          read_raw(spark, base, "discount_rules"))
+    dealt, early = lines.repartition("invoice_id").persist(), F.col("product_id") % 2 == 0
+    job.apply(0, heads, dealt.where(early), dealt=True)
+    job.apply(1, heads.limit(0), dealt.where(~early), dealt=True)
+    dealt.unpersist()
+    full = Settlement.from_tables(spark, base)
+    assert diff_frames(job.settled().toPandas(), full.settled.toPandas()) is None
+    assert diff_frames(job.settled_lines().drop("line_id").toPandas(), full.kept_line_rows.toPandas()) is None
+
+
 LOADS = {"dim_region": (dimensions.load_regions, "rejected_regions"), "dim_product": (dimensions.load_products, None),
          "dim_employee": (dimensions.load_employees, "rejected_employees"),
          "dim_customer": (dimensions.load_customers, "rejected_customers"),
