@@ -11,6 +11,7 @@ from conftest import data_dir
 from frames import diff_frames
 from pyspark.sql import functions as F
 
+from caskledger.operators.identity import assign_dense_ids
 from caskledger.plans.settlement import Settlement
 from caskledger.session import bounded_tasks
 from caskledger.sources.tables import read_raw
@@ -147,3 +148,13 @@ def test_large_writes_have_bounded_tasks(spark):
         assert spark.conf.get(size) == "8388608b"
         raise ValueError("the settings come back after a failure too")
     assert spark.conf.get(size) == before
+
+
+def test_many_rows_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("caskledger.session.TASK_ROWS", 100)
+    parts = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    with bounded_tasks(spark, rows=10_000):
+        assert spark.conf.get(parts) == "100"
+    numbered = assign_dense_ids(spark.range(3000), ["id"], "number", rows=3000)
+    per_task = [r["count"] for r in numbered.groupBy(F.input_file_name()).count().collect()]
+    assert max(per_task) < 3000 / 8  # the session's number of partitions
