@@ -1,8 +1,7 @@
 """Duplicate handling for feeds that repeat rows.
 
-Both operators aggregate with partial (map-side) aggregation, so a row that
-is delivered a million times collapses inside each map task before any data
-is shuffled.
+Few rows of such feeds are copies, so rows are dealt by key before they are compared: the figures
+that tell copies from conflicts take several times the memory of a row.
 """
 
 from __future__ import annotations
@@ -37,11 +36,10 @@ def single_version_rows(df: DataFrame, key: str) -> DataFrame:
 
     Exact copies of a row count once.  A key carried by two or more
     different rows (nulls compared as equal) is dropped entirely.  One
-    shuffle on ``key`` with hash aggregation combined map side, so repeated
-    copies collapse before they are shuffled.
+    shuffle on ``key``; the tasks that read the feed hold no rows.
     """
     others, aggs, same = _agreement(df, key)
-    grouped = df.groupBy(key).agg(*aggs)
+    grouped = df.hint("rebalance", F.col(key)).groupBy(key).agg(*aggs)
     return grouped.where(same).select(
         key, *[F.col(f"_lo{i}").alias(c) for i, c in enumerate(others)])
 

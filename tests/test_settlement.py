@@ -150,6 +150,12 @@ def test_large_writes_have_bounded_tasks(spark):
     assert spark.conf.get(size) == before
 
 
+def test_headers_are_dealt_before_they_are_compared(spark):
+    headers = Settlement.from_tables(spark, data_dir("odd"), with_rules=False).headers
+    plan = headers._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan.split("Exchange hashpartitioning")[1]
+
+
 def test_many_rows_get_more_tasks(spark, monkeypatch):
     monkeypatch.setattr("caskledger.session.TASK_ROWS", 100)
     parts = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
